@@ -12,7 +12,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tarmac.plans import airports as apt
+from tarmac.plans import carriers as car
+from tarmac.plans import delays as dly
 from tarmac.plans import reference as ref
+from tarmac.plans import routes as rte
 from tarmac.sources.tables import read_table
 
 
@@ -92,3 +96,151 @@ def trailing_week_delay_average(spark: SparkSession, folder: str) -> DataFrame:
 
 def airport_delay_moving_average(spark: SparkSession, folder: str) -> DataFrame:
     return ref.airport_delay_moving_average(_flights(spark, folder))
+
+
+# Routes ---------------------------------------------------------------------
+
+
+def flights_per_route(spark: SparkSession, folder: str) -> DataFrame:
+    return rte.flights_per_route(_flights(spark, folder))
+
+
+def top_routes(spark: SparkSession, folder: str) -> DataFrame:
+    return rte.top_routes(_flights(spark, folder))
+
+
+def route_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return rte.route_summary(_flights(spark, folder))
+
+
+def route_year_over_year(spark: SparkSession, folder: str) -> DataFrame:
+    return rte.route_year_over_year(_flights(spark, folder))
+
+
+def contested_routes(spark: SparkSession, folder: str) -> DataFrame:
+    return rte.contested_routes(_flights(spark, folder))
+
+
+def schedule_padding(spark: SparkSession, folder: str) -> DataFrame:
+    return rte.schedule_padding(_flights(spark, folder))
+
+
+# Airports -------------------------------------------------------------------
+
+
+def airport_traffic_both_roles(spark: SparkSession, folder: str) -> DataFrame:
+    return apt.airport_traffic_both_roles(_flights(spark, folder))
+
+
+def airport_degree(spark: SparkSession, folder: str) -> DataFrame:
+    return apt.airport_degree(_flights(spark, folder))
+
+
+def idle_airports(spark: SparkSession, folder: str) -> DataFrame:
+    return apt.idle_airports(_flights(spark, folder), _airports(spark, folder))
+
+
+def busiest_airport_days(spark: SparkSession, folder: str) -> DataFrame:
+    return apt.busiest_airport_days(_flights(spark, folder))
+
+
+def diversion_rate_by_origin(spark: SparkSession, folder: str) -> DataFrame:
+    return apt.diversion_rate_by_origin(_flights(spark, folder))
+
+
+def state_traffic_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return apt.state_traffic_summary(_flights(spark, folder), _airports(spark, folder))
+
+
+def carrier_market_share(spark: SparkSession, folder: str) -> DataFrame:
+    return apt.carrier_market_share(_flights(spark, folder))
+
+
+def taxi_out_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    return apt.taxi_out_percentiles(_flights(spark, folder))
+
+
+def delay_cause_share_by_airport(spark: SparkSession, folder: str) -> DataFrame:
+    return apt.delay_cause_share_by_airport(_flights(spark, folder))
+
+
+def weekly_airport_delay_change(spark: SparkSession, folder: str) -> DataFrame:
+    return apt.weekly_airport_delay_change(_flights(spark, folder))
+
+
+# Carriers -------------------------------------------------------------------
+
+
+def carrier_cancellation_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return car.carrier_cancellation_rate(_flights(spark, folder), _carriers(spark, folder))
+
+
+def distinct_tails_by_carrier(spark: SparkSession, folder: str) -> DataFrame:
+    return car.distinct_tails_by_carrier(_flights(spark, folder))
+
+
+def approx_distinct_tails(spark: SparkSession, folder: str) -> DataFrame:
+    return car.approx_distinct_tails(_flights(spark, folder))
+
+
+def carrier_on_time_performance(spark: SparkSession, folder: str) -> DataFrame:
+    return car.carrier_on_time_performance(_flights(spark, folder))
+
+
+def carrier_rank_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return car.carrier_rank_by_month(_flights(spark, folder))
+
+
+def delay_cause_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return car.delay_cause_totals(_flights(spark, folder))
+
+
+def delay_quantiles_by_carrier(spark: SparkSession, folder: str) -> DataFrame:
+    return car.delay_quantiles_by_carrier(_flights(spark, folder))
+
+
+def cumulative_flights_by_carrier(spark: SparkSession, folder: str) -> DataFrame:
+    return car.cumulative_flights_by_carrier(_flights(spark, folder))
+
+
+def tail_carrier_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return car.tail_carrier_conflicts(_flights(spark, folder))
+
+
+# Delays over the calendar and the clock -------------------------------------
+
+
+def arrival_delay_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    return dly.arrival_delay_histogram(_flights(spark, folder))
+
+
+def hourly_delay_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return dly.hourly_delay_profile(_flights(spark, folder))
+
+
+def day_of_week_delays(spark: SparkSession, folder: str) -> DataFrame:
+    return dly.day_of_week_delays(_flights(spark, folder))
+
+
+def monthly_cancellations_by_code(spark: SparkSession, folder: str) -> DataFrame:
+    return dly.monthly_cancellations_by_code(_flights(spark, folder))
+
+
+def monthly_weather_delay(spark: SparkSession, folder: str) -> DataFrame:
+    return dly.monthly_weather_delay(_flights(spark, folder))
+
+
+def daily_delay_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    return dly.daily_delay_anomalies(_flights(spark, folder))
+
+
+def approx_delay_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return dly.approx_delay_quantiles(_flights(spark, folder))
+
+
+def approx_median_distance(spark: SparkSession, folder: str) -> DataFrame:
+    return dly.approx_median_distance(_flights(spark, folder))
+
+
+def security_cancellations_ranked(spark: SparkSession, folder: str) -> DataFrame:
+    return dly.security_cancellations_ranked(_flights(spark, folder))
