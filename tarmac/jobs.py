@@ -12,11 +12,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tarmac.plans import aircraft as acf
 from tarmac.plans import airports as apt
 from tarmac.plans import carriers as car
 from tarmac.plans import delays as dly
 from tarmac.plans import reference as ref
+from tarmac.plans import quality as qly
 from tarmac.plans import routes as rte
+from tarmac import sources
+from tarmac.session import source_token, work_path
+from tarmac.sources.flight_tables import load_flights_from_lines, write_partitioned_flights
+from tarmac.sources.tables import table_path, write_table
 from tarmac.sources.tables import read_table
 
 
@@ -244,3 +250,72 @@ def approx_median_distance(spark: SparkSession, folder: str) -> DataFrame:
 
 def security_cancellations_ranked(spark: SparkSession, folder: str) -> DataFrame:
     return dly.security_cancellations_ranked(_flights(spark, folder))
+
+
+# Aircraft rotations -----------------------------------------------------------
+
+
+def aircraft_daily_utilization(spark: SparkSession, folder: str) -> DataFrame:
+    return acf.aircraft_daily_utilization(_flights(spark, folder))
+
+
+def aircraft_turnaround(spark: SparkSession, folder: str) -> DataFrame:
+    return acf.aircraft_turnaround(_flights(spark, folder))
+
+
+def late_aircraft_chains(spark: SparkSession, folder: str) -> DataFrame:
+    return acf.late_aircraft_chains(_flights(spark, folder))
+
+
+def hub_connections(spark: SparkSession, folder: str) -> DataFrame:
+    return acf.hub_connections(_flights(spark, folder))
+
+
+# Quality, loading and written tables --------------------------------------------
+
+
+def flights_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    return qly.flights_quality_report(_flights(spark, folder), _carriers(spark, folder), _airports(spark, folder))
+
+
+def reference_integrity_report(spark: SparkSession, folder: str) -> DataFrame:
+    return qly.reference_integrity_report(
+        _flights(spark, folder), _carriers(spark, folder), _airports(spark, folder)
+    )
+
+
+def _output(spark: SparkSession, name: str, folder: str) -> str:
+    """Where a job writes its table for the input ``folder``: under the shared work folder."""
+    return work_path(spark, "tables", name, source_token(folder))
+
+
+def flights_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the deduplicated flight table and return it read back."""
+    return write_table(qly.flights_dedup(_flights(spark, folder)), _output(spark, "flights_dedup", folder))
+
+
+def enriched_flights(spark: SparkSession, folder: str) -> DataFrame:
+    """Write flights with carrier and airport names and return them read back."""
+    df = qly.enriched_flights(_flights(spark, folder), _carriers(spark, folder), _airports(spark, folder))
+    return write_table(df, _output(spark, "enriched_flights", folder))
+
+
+def flights_partitioned_write(spark: SparkSession, folder: str) -> DataFrame:
+    """Write flights partitioned by year and month and return the table read back."""
+    return write_partitioned_flights(_flights(spark, folder), _output(spark, "flights_by_month", folder))
+
+
+def load_carriers(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the carrier dimension as delivered and register it as ``carriers``."""
+    return sources.load_carriers(spark, table_path(folder, "carriers"))
+
+
+def load_airports(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the airport dimension as delivered and register it as ``airports``."""
+    return sources.load_airports(spark, table_path(folder, "airports"))
+
+
+def load_flights_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Parse the raw CSV deliveries into the typed flight table (plus quarantine)."""
+    lines = read_table(spark, folder, "ontime_csv")
+    return load_flights_from_lines(spark, lines, _output(spark, "flights_from_csv", folder))

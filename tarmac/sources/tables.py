@@ -19,3 +19,23 @@ def register(df: DataFrame, name: str) -> DataFrame:
     """Register ``df`` as temporary view ``name``, replacing any earlier one."""
     df.createOrReplaceTempView(name)
     return df
+
+
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
+                max_records_per_file: int = 5_000_000) -> DataFrame:
+    """Write ``df`` as Parquet at ``path``, replacing its content; return it read back.
+
+    Overwriting the whole path makes a rerun idempotent.  With
+    ``partition_by`` each task sorts its rows by the partition columns before
+    writing, so it keeps one open file at a time and no shuffle is needed.
+    """
+    writer_df = df.sortWithinPartitions(*partition_by) if partition_by else df
+    writer = (
+        writer_df.write.mode("overwrite")
+        .option("maxRecordsPerFile", max_records_per_file)
+    )
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    back = df.sparkSession.read.parquet(path)
+    return back.select(*df.columns)
