@@ -17,6 +17,7 @@ from tarmac.plans import airports as apt
 from tarmac.plans import carriers as car
 from tarmac.plans import delays as dly
 from tarmac.plans import reference as ref
+from tarmac.plans import network as net
 from tarmac.plans import quality as qly
 from tarmac.plans import routes as rte
 from tarmac import sources
@@ -319,3 +320,18 @@ def load_flights_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Parse the raw CSV deliveries into the typed flight table (plus quarantine)."""
     lines = read_table(spark, folder, "ontime_csv")
     return load_flights_from_lines(spark, lines, _output(spark, "flights_from_csv", folder))
+
+
+# Route network ----------------------------------------------------------------
+
+
+def airport_pagerank(spark: SparkSession, folder: str) -> DataFrame:
+    return net.airport_pagerank(_flights(spark, folder))
+
+
+def route_components(spark: SparkSession, folder: str) -> DataFrame:
+    return net.route_components(_flights(spark, folder))
+
+
+def min_hops_from_origin(spark: SparkSession, folder: str) -> DataFrame:
+    return net.min_hops_from_origin(_flights(spark, folder))

@@ -41,22 +41,25 @@ def build_session(master: str | None = None, app_name: str = "tarmac",
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints, stream state and written tables.
 
-    It is the session's ``spark.checkpoint.dir``.  Only a local session with
-    no such setting gets a fresh private folder of its own, because a
-    machine-local folder is not visible to the executors of a cluster.
+    It is the session's ``spark.checkpoint.dir``; ``DataFrame.checkpoint``
+    writes there too.  Only a local session with no such setting gets a fresh
+    private folder of its own, because a machine-local folder is not visible
+    to the executors of a cluster.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        sc = spark.sparkContext
-        root = sc.getCheckpointDir()
-        if not root:
-            if not sc.master.startswith("local"):
-                raise RuntimeError(
-                    "set spark.checkpoint.dir to a shared folder before running "
-                    "jobs that checkpoint or write tables"
-                )
-            sc.setCheckpointDir(tempfile.mkdtemp(prefix="tarmac-"))
-            root = sc.getCheckpointDir()
+        current = sc.getCheckpointDir()
+        if current:
+            return current.rstrip("/")
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "set spark.checkpoint.dir to a shared folder before running "
+                "jobs that checkpoint or write tables"
+            )
+        root = tempfile.mkdtemp(prefix="tarmac-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
