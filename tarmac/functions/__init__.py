@@ -8,6 +8,9 @@ from tarmac.functions.columns import (
     nonblank,
     count_where,
     safe_ratio,
+    wall_clock_instant,
+    instant_wall_clock,
+    seconds_between,
 )
 
 __all__ = [
@@ -18,4 +21,7 @@ __all__ = [
     "nonblank",
     "count_where",
     "safe_ratio",
+    "wall_clock_instant",
+    "instant_wall_clock",
+    "seconds_between",
 ]

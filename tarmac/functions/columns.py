@@ -58,3 +58,33 @@ def count_where(cond: Column) -> Column:
 def safe_ratio(num: Column, den: Column) -> Column:
     """``num / den`` as a double, NULL when the denominator is 0 or NULL."""
     return F.try_divide(num.cast("double"), den.cast("double"))
+
+
+# The epoch as a wall-clock timestamp; cast from text so no time zone applies.
+_EPOCH_NTZ = "1970-01-01 00:00:00"
+
+
+def wall_clock_instant(col: Column | str) -> Column:
+    """A ``TIMESTAMP_NTZ`` wall-clock time as a ``TIMESTAMP`` read as UTC.
+
+    Watermarks and event-time windows need ``TIMESTAMP``; mapping through
+    microseconds since the epoch keeps hour boundaries on whole hours
+    whatever the session time zone.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    epoch = F.lit(_EPOCH_NTZ).cast("timestamp_ntz")
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, c))
+
+
+def instant_wall_clock(col: Column | str) -> Column:
+    """Inverse of :func:`wall_clock_instant`: back to a ``TIMESTAMP_NTZ``."""
+    c = F.col(col) if isinstance(col, str) else col
+    epoch = F.lit(_EPOCH_NTZ).cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(c), epoch)
+
+
+def seconds_between(start: Column | str, end: Column | str) -> Column:
+    """Whole seconds from ``start`` to ``end``, rounded down (negative allowed)."""
+    s = F.col(start) if isinstance(start, str) else start
+    e = F.col(end) if isinstance(end, str) else end
+    return F.floor(F.timestamp_diff("MICROSECOND", s, e) / F.lit(1_000_000)).cast("long")

@@ -24,6 +24,9 @@ from tarmac import sources
 from tarmac.session import source_token, work_path
 from tarmac.sources.flight_tables import load_flights_from_lines, write_partitioned_flights
 from tarmac.sources.tables import table_path, write_table
+from tarmac.streaming import merge as mrg
+from tarmac.streaming import runs
+from tarmac.streaming.feed import read_feed
 from tarmac.sources.tables import read_table
 
 
@@ -335,3 +338,54 @@ def route_components(spark: SparkSession, folder: str) -> DataFrame:
 
 def min_hops_from_origin(spark: SparkSession, folder: str) -> DataFrame:
     return net.min_hops_from_origin(_flights(spark, folder))
+
+
+# Status feed ------------------------------------------------------------------
+
+
+def _stream_state(spark: SparkSession, name: str, folder: str) -> str:
+    """Checkpoint and output folder of a feed job for the feed in ``folder``."""
+    return work_path(spark, "streams", name, source_token(folder))
+
+
+def updates_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the feed into the clean feed table, each update_id once."""
+    return runs.clean_feed(spark, folder, _stream_state(spark, "updates_dedup", folder))
+
+
+def flight_status_latest(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the feed into the flight status table (upserts by flight key)."""
+    return runs.flight_status(spark, folder, _stream_state(spark, "flight_status_latest", folder))
+
+
+def late_update_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the feed into per-origin, per-date lateness counts."""
+    return runs.late_updates(spark, folder, _stream_state(spark, "late_update_report", folder))
+
+
+def live_departure_delay_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream hourly departure windows per origin, each emitted once final."""
+    return runs.live_departure_windows(spark, folder, _stream_state(spark, "live_departure_delay_windows", folder))
+
+
+def cancellation_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream alerts for origins with many cancellations in three hours."""
+    return runs.cancellation_alerts(spark, folder, _stream_state(spark, "cancellation_alerts", folder))
+
+
+def aircraft_activity_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream each aircraft's activity sessions."""
+    return runs.aircraft_sessions(spark, folder, _stream_state(spark, "aircraft_activity_sessions", folder))
+
+
+def apply_updates_to_flights(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the feed's latest flight states into the flight table; write and return it."""
+    merged = mrg.apply_updates_to_flights(_flights(spark, folder), read_feed(spark, folder))
+    return write_table(merged, _output(spark, "flights_with_updates", folder))
+
+
+def update_feed_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the quarantine (update_id, reason) and the clean feed; return the quarantine."""
+    feed, carriers, airports = read_feed(spark, folder), _carriers(spark, folder), _airports(spark, folder)
+    write_table(mrg.clean_messages(feed, carriers, airports), _output(spark, "feed_clean", folder))
+    return write_table(mrg.feed_violations(feed, carriers, airports), _output(spark, "feed_quarantine", folder))
