@@ -23,6 +23,7 @@ from tarmac.plans import routes as rte
 from tarmac import sources
 from tarmac.session import source_token, work_path
 from tarmac.sources.flight_tables import load_flights_from_lines, write_partitioned_flights
+from tarmac.sources.incremental import load_new_files
 from tarmac.sources.tables import table_path, write_table
 from tarmac.streaming import merge as mrg
 from tarmac.streaming import runs
@@ -389,3 +390,9 @@ def update_feed_quality(spark: SparkSession, folder: str) -> DataFrame:
     feed, carriers, airports = read_feed(spark, folder), _carriers(spark, folder), _airports(spark, folder)
     write_table(mrg.clean_messages(feed, carriers, airports), _output(spark, "feed_clean", folder))
     return write_table(mrg.feed_violations(feed, carriers, airports), _output(spark, "feed_quarantine", folder))
+
+
+def incremental_csv_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load delivered CSV files not loaded before into the typed flight table."""
+    lines = read_table(spark, folder, "ontime_csv")
+    return load_new_files(spark, lines, _output(spark, "flights_incremental", folder))

@@ -81,7 +81,8 @@ def parse_flight_lines(lines: DataFrame) -> DataFrame:
         .withColumn("fields", fields)
     )
 
-    tokens = [F.col("fields")[i] for i in range(len(FLIGHT_FIELDS))]
+    # get() yields NULL past the end, so short lines parse (and are rejected) safely.
+    tokens = [F.get(F.col("fields"), i) for i in range(len(FLIGHT_FIELDS))]
     int_checks = []
     typed = []
     for i, (name, kind) in enumerate(FLIGHT_FIELDS):
@@ -116,9 +117,9 @@ def parse_flight_lines(lines: DataFrame) -> DataFrame:
 
 def valid_flights(parsed: DataFrame) -> DataFrame:
     """The typed flight rows, with ``file_name`` and ``line_no``, of valid lines."""
-    return parsed.where(F.col("valid")).select(*FLIGHT_COLUMNS, "file_name", "line_no")
+    return parsed.where(F.col("valid").cast("boolean")).select(*FLIGHT_COLUMNS, "file_name", "line_no")
 
 
 def quarantined_lines(parsed: DataFrame) -> DataFrame:
     """Invalid lines with their file, line number, text and reason."""
-    return parsed.where(~F.col("valid")).select("file_name", "line_no", "text", "reason")
+    return parsed.where(~F.col("valid").cast("boolean")).select("file_name", "line_no", "text", "reason")
