@@ -17,6 +17,7 @@ from tarmac.plans import airports as apt
 from tarmac.plans import carriers as car
 from tarmac.plans import delays as dly
 from tarmac.plans import reference as ref
+from tarmac.plans import models as mdl
 from tarmac.plans import network as net
 from tarmac.plans import quality as qly
 from tarmac.plans import routes as rte
@@ -396,3 +397,22 @@ def incremental_csv_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load delivered CSV files not loaded before into the typed flight table."""
     lines = read_table(spark, folder, "ontime_csv")
     return load_new_files(spark, lines, _output(spark, "flights_incremental", folder))
+
+
+# Models -------------------------------------------------------------------------
+
+
+def arrival_delay_ols(spark: SparkSession, folder: str) -> DataFrame:
+    return mdl.arrival_delay_ols(_flights(spark, folder))
+
+
+def airport_delay_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return mdl.airport_delay_clusters(_flights(spark, folder))
+
+
+def cancellation_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    return mdl.cancellation_classifier(_flights(spark, folder))
+
+
+def arrival_delay_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return mdl.arrival_delay_forecast(_flights(spark, folder))
