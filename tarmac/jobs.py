@@ -416,3 +416,17 @@ def cancellation_classifier(spark: SparkSession, folder: str) -> DataFrame:
 
 def arrival_delay_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return mdl.arrival_delay_forecast(_flights(spark, folder))
+
+
+# Entry point ----------------------------------------------------------------------
+
+
+def traffic_report_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Parse the CSV deliveries, load the dimensions, run and write the classic report."""
+    from tarmac.report import traffic_report
+
+    lines = read_table(spark, folder, "ontime_csv")
+    return traffic_report(
+        spark, lines, table_path(folder, "carriers"), table_path(folder, "airports"),
+        _output(spark, "traffic_report", folder),
+    )

@@ -41,18 +41,21 @@ REASON_FIELD_COUNT = "wrong_field_count"
 REASON_INTEGER = "bad_integer"
 
 
-def _unquoted(token: Column) -> Column:
-    """Field text: quotes removed and doubled quotes collapsed for quoted fields."""
-    return F.when(
-        token.startswith('"'),
-        F.replace(F.substring(token, F.lit(2), F.length(token) - 2), F.lit('""'), F.lit('"')),
-    ).otherwise(token)
+def _field_value(token: Column) -> Column:
+    """Text of one field: quotes removed (doubled quotes collapsed) when quoted,
+    NULL for an unquoted NA or empty field, otherwise the field as written."""
+    quoted = F.replace(F.substring(token, F.lit(2), F.length(token) - 2), F.lit('""'), F.lit('"'))
+    return F.when(token.startswith('"'), quoted).when(token.isin("NA", ""), F.lit(None)).otherwise(token)
 
 
-def _field_value(token: Column) -> Column:
-    """String value of a field: NULL for unquoted NA or empty, else its text."""
-    quoted = token.startswith('"')
-    return F.when(quoted, _unquoted(token)).when(token.isin("NA", ""), F.lit(None)).otherwise(token)
+def _integer_ok(value: Column) -> Column:
+    """An integer field is NA, empty, or a plainly written 32-bit integer."""
+    plain = value.rlike(r"^-?[0-9]+$") & value.try_cast("int").isNotNull()
+    return value.isNull() | value.isin("NA", "") | plain
+
+
+# Positions of the integer columns among the 29 fields.
+_INT_POSITIONS = [i for i, (_, kind) in enumerate(FLIGHT_FIELDS) if kind == "int"]
 
 
 def parse_flight_lines(lines: DataFrame) -> DataFrame:
@@ -62,6 +65,10 @@ def parse_flight_lines(lines: DataFrame) -> DataFrame:
     the line ``text`` (carriage return removed), ``valid`` and ``reason``
     (NULL for valid lines).  Header lines (line 1) of accepted files are not
     returned; header lines of rejected files are quarantined like the rest.
+
+    Field handling is written once as array functions (``transform`` for the
+    values, ``forall`` for the integer check) rather than once per column,
+    which keeps the generated code small enough for whole-stage codegen.
     """
     text = F.regexp_replace(F.col("line"), r"\r\z", "")
     base = lines.select("file_name", "line_no", text.alias("text"))
@@ -74,45 +81,36 @@ def parse_flight_lines(lines: DataFrame) -> DataFrame:
     )
 
     fields = F.regexp_extract_all(F.col("text"), F.lit(_FIELD_PATTERN), 1)
-    parsed = (
+    int_positions = F.array(*[F.lit(i) for i in _INT_POSITIONS])
+
+    def cell(token: Column, i: Column) -> Column:
+        value = _field_value(token)
+        ok = F.when(F.array_contains(int_positions, i), _integer_ok(value)).otherwise(F.lit(True))
+        return F.struct(value.alias("value"), ok.alias("ok"))
+
+    split = (
         base.where(F.col("text") != "")
         .join(accepted, "file_name", "left")
         .where(~((F.col("line_no") == 1) & F.col("file_ok").isNotNull()))
         .withColumn("fields", fields)
+        .withColumn("cells", F.transform(F.col("fields"), cell))
     )
-
-    # get() yields NULL past the end, so short lines parse (and are rejected) safely.
-    tokens = [F.get(F.col("fields"), i) for i in range(len(FLIGHT_FIELDS))]
-    int_checks = []
-    typed = []
-    for i, (name, kind) in enumerate(FLIGHT_FIELDS):
-        tok = tokens[i]
-        if kind == "int":
-            t = _unquoted(tok)
-            ok = t.isin("NA", "") | (t.rlike(r"^-?[0-9]+$") & t.try_cast("int").isNotNull())
-            int_checks.append(F.coalesce(ok, F.lit(False)))
-            typed.append(F.when(~t.isin("NA", ""), t.try_cast("int")).alias(name))
-        else:
-            typed.append(_field_value(tok).alias(name))
-
-    all_ints_ok = int_checks[0]
-    for check in int_checks[1:]:
-        all_ints_ok = all_ints_ok & check
-
     reason = (
         F.when(F.col("file_ok").isNull(), F.lit(REASON_FILE_HEADER))
         .when(F.col("text") == F.lit(FLIGHT_HEADER), F.lit(REASON_REPEATED_HEADER))
         .when(F.array_join(F.col("fields"), ",") != F.col("text"), F.lit(REASON_QUOTING))
         .when(F.size(F.col("fields")) != len(FLIGHT_FIELDS), F.lit(REASON_FIELD_COUNT))
-        .when(~all_ints_ok, F.lit(REASON_INTEGER))
+        .when(~F.forall(F.col("cells"), lambda c: c["ok"]), F.lit(REASON_INTEGER))
+    )
+    # get() yields NULL past the end, so short lines are typed (and rejected) safely.
+    value = [F.get(F.col("cells"), i)["value"] for i in range(len(FLIGHT_FIELDS))]
+    typed = [
+        (value[i].try_cast("int") if kind == "int" else value[i]).alias(name)
+        for i, (name, kind) in enumerate(FLIGHT_FIELDS)
+    ]
+    return split.select(*typed, "file_name", "line_no", "text", reason.alias("reason")).withColumn(
+        "valid", F.col("reason").isNull()
     )
-    return parsed.select(
-        *typed,
-        "file_name",
-        "line_no",
-        "text",
-        reason.alias("reason"),
-    ).withColumn("valid", F.col("reason").isNull())
 
 
 def valid_flights(parsed: DataFrame) -> DataFrame:
