@@ -48,15 +48,26 @@ def _field_value(token: Column) -> Column:
     return F.when(token.startswith('"'), quoted).when(token.isin("NA", ""), F.lit(None)).otherwise(token)
 
 
-def _integer_ok(value: Column) -> Column:
-    """An integer field is NA, empty, or a plainly written 32-bit integer."""
-    plain = value.rlike(r"^-?[0-9]+$") & value.try_cast("int").isNotNull()
-    return value.isNull() | value.isin("NA", "") | plain
+def _int_value(token: Column) -> Column:
+    """An integer field's value; NA, empty and out-of-range text give NULL."""
+    return F.translate(token, '"', "").try_cast("int")
 
 
+# The flight schema as DDL, for the CSV parser.
+FLIGHT_DDL = ", ".join(f"{name} {kind}" for name, kind in FLIGHT_FIELDS)
+
 # Positions of the integer columns among the 29 fields.
 _INT_POSITIONS = [i for i, (_, kind) in enumerate(FLIGHT_FIELDS) if kind == "int"]
 
+# A well-formed data line: exactly 29 fields, strings quoted or bare, integer
+# fields NA, empty or optionally signed digits (bare or inside quotes).
+_STRING_FIELD = r'(?:"(?:[^"]|"")*+"|[^,"]*+)'
+_INT_FIELD = r'(?:NA|-?[0-9]++|"(?:NA|-?[0-9]++)?")?'
+LINE_PATTERN = "^" + ",".join(_INT_FIELD if kind == "int" else _STRING_FIELD for _, kind in FLIGHT_FIELDS) + "$"
+
+# A field of ten or more digits may not fit in 32 bits and is checked one by one.
+_LONG_NUMBER = r'(?:^|,)"?-?[0-9]{10,}"?(?:,|$)'
+
 
 def parse_flight_lines(lines: DataFrame) -> DataFrame:
     """Classify every raw line; one row per non-empty line.
@@ -66,9 +77,12 @@ def parse_flight_lines(lines: DataFrame) -> DataFrame:
     (NULL for valid lines).  Header lines (line 1) of accepted files are not
     returned; header lines of rejected files are quarantined like the rest.
 
-    Field handling is written once as array functions (``transform`` for the
-    values, ``forall`` for the integer check) rather than once per column,
-    which keeps the generated code small enough for whole-stage codegen.
+    One anchored regular expression checks a line's shape (field count,
+    quoting, integer syntax) in a single pass; a second extracts the fields.
+    The per-field 32-bit range check and the diagnosis of a bad line's
+    reason only run for the few lines that need them, so valid lines cost
+    two regular-expression passes and plain column expressions, all inside
+    generated code.
     """
     text = F.regexp_replace(F.col("line"), r"\r\z", "")
     base = lines.select("file_name", "line_no", text.alias("text"))
@@ -80,32 +94,43 @@ def parse_flight_lines(lines: DataFrame) -> DataFrame:
         .withColumn("file_ok", F.lit(True))
     )
 
-    fields = F.regexp_extract_all(F.col("text"), F.lit(_FIELD_PATTERN), 1)
-    int_positions = F.array(*[F.lit(i) for i in _INT_POSITIONS])
-
-    def cell(token: Column, i: Column) -> Column:
-        value = _field_value(token)
-        ok = F.when(F.array_contains(int_positions, i), _integer_ok(value)).otherwise(F.lit(True))
-        return F.struct(value.alias("value"), ok.alias("ok"))
-
     split = (
         base.where(F.col("text") != "")
         .join(accepted, "file_name", "left")
         .where(~((F.col("line_no") == 1) & F.col("file_ok").isNotNull()))
-        .withColumn("fields", fields)
-        .withColumn("cells", F.transform(F.col("fields"), cell))
+        .withColumn("shape_ok", F.col("text").rlike(LINE_PATTERN))
+    )
+    # Fields are split here only where needed (diagnosing a bad line, the
+    # range check of long numbers, a quoted NA); each use sits in a branch
+    # that ordinary lines never take.  get() yields NULL past the end.
+    fields = F.regexp_extract_all(F.col("text"), F.lit(_FIELD_PATTERN), 1)
+    token = [F.get(fields, i) for i in range(len(FLIGHT_FIELDS))]
+    in_range = F.forall(
+        F.array(*[token[i] for i in _INT_POSITIONS]),
+        lambda t: F.translate(t, '"', "").isin("NA", "") | _int_value(t).isNotNull(),
     )
     reason = (
         F.when(F.col("file_ok").isNull(), F.lit(REASON_FILE_HEADER))
         .when(F.col("text") == F.lit(FLIGHT_HEADER), F.lit(REASON_REPEATED_HEADER))
-        .when(F.array_join(F.col("fields"), ",") != F.col("text"), F.lit(REASON_QUOTING))
-        .when(F.size(F.col("fields")) != len(FLIGHT_FIELDS), F.lit(REASON_FIELD_COUNT))
-        .when(~F.forall(F.col("cells"), lambda c: c["ok"]), F.lit(REASON_INTEGER))
+        .when(F.col("shape_ok") & ~F.col("text").rlike(_LONG_NUMBER), F.lit(None))
+        .when(F.col("shape_ok") & in_range, F.lit(None))
+        .when(F.col("shape_ok"), F.lit(REASON_INTEGER))
+        .when(F.array_join(fields, ",") != F.col("text"), F.lit(REASON_QUOTING))
+        .when(F.size(fields) != len(FLIGHT_FIELDS), F.lit(REASON_FIELD_COUNT))
+        .otherwise(F.lit(REASON_INTEGER))
     )
-    # get() yields NULL past the end, so short lines are typed (and rejected) safely.
-    value = [F.get(F.col("cells"), i)["value"] for i in range(len(FLIGHT_FIELDS))]
+    # Lines that passed the shape check split the same way under Spark's CSV
+    # parser, which types them natively: unquoted NA or empty is NULL, a
+    # quoted "" is an empty string.  Only a quoted "NA" differs (the parser
+    # cannot tell it from a bare NA), so string fields holding one are fixed.
+    csv = F.from_csv(F.col("text"), FLIGHT_DDL, {"nullValue": "NA", "escape": '"', "mode": "PERMISSIVE"})
+    quoted_na = F.col("text").contains('"NA"')
     typed = [
-        (value[i].try_cast("int") if kind == "int" else value[i]).alias(name)
+        (
+            csv[name]
+            if kind == "int"
+            else F.when(quoted_na & (token[i] == '"NA"'), F.lit("NA")).otherwise(csv[name])
+        ).alias(name)
         for i, (name, kind) in enumerate(FLIGHT_FIELDS)
     ]
     return split.select(*typed, "file_name", "line_no", "text", reason.alias("reason")).withColumn(
