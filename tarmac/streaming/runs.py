@@ -43,13 +43,17 @@ def _empty_table(spark: SparkSession, stream: DataFrame, path: str) -> None:
 
 
 def upsert_by_batch(spark: SparkSession, stream: DataFrame, state_dir: str, name: str,
-                    files_per_batch: int | None = None) -> str:
+                    keys: Sequence[str], snapshot_every: int = 50) -> DataFrame:
     """Run an update-mode stream into a keyed table versioned by micro-batch id.
 
-    Each micro-batch's changed rows are written to ``batch_id=<id>``,
+    Each micro-batch's changed rows are written to ``table/batch_id=<id>``,
     replacing that folder, so a batch replayed after a failure overwrites
     its own output instead of adding to it.  The current table is the row of
-    the highest batch id per key (:func:`latest_versions`).
+    the highest batch id per key.  Once ``snapshot_every`` batches have
+    accumulated since the last snapshot, the current table is written as a
+    snapshot and recorded in a snapshot log (the record is the commit), so
+    reads cost one snapshot plus the batches after it.  Returns the current
+    table.
     """
     table = f"{state_dir}/table"
     if not _exists(spark, table):
@@ -66,15 +70,45 @@ def upsert_by_batch(spark: SparkSession, stream: DataFrame, state_dir: str, name
         .start()
     )
     _finish(query)
-    return table
+    current, snapshot_upto, newest = current_versions(spark, state_dir, keys)
+    if newest is not None and newest - snapshot_upto >= snapshot_every:
+        current.write.mode("overwrite").parquet(f"{state_dir}/snapshots/upto={newest}")
+        spark.createDataFrame([(newest,)], "upto long").write.mode("append").parquet(f"{state_dir}/snapshot_log")
+        current, _, _ = current_versions(spark, state_dir, keys)
+    return current
+
+
+def current_versions(spark: SparkSession, state_dir: str,
+                     keys: Sequence[str]) -> tuple[DataFrame, int, int | None]:
+    """Newest row per key: the last committed snapshot plus the batches after it.
+
+    Also returns the snapshot's batch id (-1 without one) and the newest
+    batch id present.
+    """
+    log = _read_or_none(spark, f"{state_dir}/snapshot_log")
+    upto = -1
+    if log is not None:
+        upto = log.agg(F.max("upto")).first()[0]
+    versions = spark.read.parquet(f"{state_dir}/table").where(F.col("batch_id") > upto)
+    if upto >= 0:
+        snap = spark.read.parquet(f"{state_dir}/snapshots/upto={upto}").withColumn(
+            "batch_id", F.lit(upto).cast("long")
+        )
+        versions = snap.unionByName(versions.select(*snap.columns))
+    newest = versions.agg(F.max("batch_id")).first()[0]
+    values = [c for c in versions.columns if c not in (*keys, "batch_id")]
+    latest = versions.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("v"))
+    current = latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+    return current, upto, newest
 
 
-def latest_versions(spark: SparkSession, table: str, keys: Sequence[str]) -> DataFrame:
-    """The newest version of every key in a batch-versioned table."""
-    df = spark.read.parquet(table)
-    values = [c for c in df.columns if c not in (*keys, "batch_id")]
-    newest = df.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("v"))
-    return newest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        df = spark.read.parquet(path)
+        df.schema
+        return df
+    except Exception:
+        return None
 
 
 def append_stream(stream: DataFrame, state_dir: str, name: str) -> str:
@@ -109,18 +143,20 @@ def clean_feed(spark: SparkSession, feed_dir: str, state_dir: str, files_per_bat
     return spark.read.parquet(table)
 
 
-def flight_status(spark: SparkSession, feed_dir: str, state_dir: str, files_per_batch: int | None = 1) -> DataFrame:
+def flight_status(spark: SparkSession, feed_dir: str, state_dir: str, files_per_batch: int | None = 1,
+                  snapshot_every: int = 50) -> DataFrame:
     """Upsert the current status of every flight; return the status table."""
     stream = flight_state(unique_messages(read_feed_stream(spark, feed_dir, files_per_batch=files_per_batch)))
-    table = upsert_by_batch(spark, stream, state_dir, "flight_status_latest")
-    return latest_versions(spark, table, FLIGHT_KEY).select(*STATUS_COLUMNS)
+    return upsert_by_batch(spark, stream, state_dir, "flight_status_latest", FLIGHT_KEY,
+                           snapshot_every).select(*STATUS_COLUMNS)
 
 
-def late_updates(spark: SparkSession, feed_dir: str, state_dir: str, files_per_batch: int | None = 1) -> DataFrame:
+def late_updates(spark: SparkSession, feed_dir: str, state_dir: str, files_per_batch: int | None = 1,
+                 snapshot_every: int = 50) -> DataFrame:
     """Upsert message and lateness counts per (origin, flight date); return the table."""
     stream = late_update_counts(unique_messages(read_feed_stream(spark, feed_dir, files_per_batch=files_per_batch)))
-    table = upsert_by_batch(spark, stream, state_dir, "late_update_report")
-    return latest_versions(spark, table, ["origin", "flight_date"])
+    return upsert_by_batch(spark, stream, state_dir, "late_update_report", ["origin", "flight_date"],
+                           snapshot_every)
 
 
 def _closed_then_open(spark: SparkSession, feed_dir: str, state_dir: str, name: str,

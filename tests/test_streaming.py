@@ -70,3 +70,15 @@ def test_replayed_file_is_dropped(spark, feed):
     _deliver(feed, feed_dir, 4, 2, 4)
     got = runs.clean_feed(spark, feed_dir, state_dir)
     assert got.count() == got.select("update_id").distinct().count() == len(set(feed.column("update_id").to_pylist()))
+
+
+def test_status_snapshots_keep_the_result(spark, feed):
+    feed_dir = tempfile.mkdtemp(prefix="feed-")
+    state_dir = tempfile.mkdtemp(prefix="state-")
+    _deliver(feed, feed_dir, 8, 0, 4)
+    runs.flight_status(spark, feed_dir, state_dir, snapshot_every=2).count()
+    _deliver(feed, feed_dir, 8, 4, 8)
+    got = rows_of(runs.flight_status(spark, feed_dir, state_dir, snapshot_every=2))
+    assert os.path.isdir(os.path.join(state_dir, "snapshots"))
+    want = _oracle(feed, "flight_status_latest")
+    assert same_rows(got, want) is None, same_rows(got, want)
