@@ -430,3 +430,13 @@ def traffic_report_run(spark: SparkSession, folder: str) -> DataFrame:
         spark, lines, table_path(folder, "carriers"), table_path(folder, "airports"),
         _output(spark, "traffic_report", folder),
     )
+
+
+def airport_delay_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-airport delay profile: by 4-hour block, by month, and delay-cause shares."""
+    return mdl.airport_delay_profiles(_flights(spark, folder))
+
+
+def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Each route's last week forecast from earlier weeks, beside the actual and naive values."""
+    return mdl.forecast_backtest(_flights(spark, folder))
