@@ -16,7 +16,7 @@ from tarmac.plans import aircraft as acf
 from tarmac.plans import airports as apt
 from tarmac.plans import carriers as car
 from tarmac.plans import delays as dly
-from tarmac.plans import reference as ref
+from tarmac.plans import classic as ref
 from tarmac.plans import models as mdl
 from tarmac.plans import network as net
 from tarmac.plans import quality as qly

@@ -14,13 +14,13 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str | None:
+def result_sql(name: str) -> str | None:
     """The SQL statement stating the result of analytic ``name``, if there is one."""
     res = resources.files(__package__).joinpath("sql", f"{name}.sql")
     return res.read_text() if res.is_file() else None
 
 
-def reference_sql_names() -> list[str]:
+def result_sql_names() -> list[str]:
     """Names of all analytics that have a SQL statement."""
     folder = resources.files(__package__).joinpath("sql")
     return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))

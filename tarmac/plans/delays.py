@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions import count_where, safe_ratio
-from tarmac.plans.reference import daily_delay_sums
+from tarmac.plans.classic import daily_delay_sums
 
 
 def arrival_delay_histogram(flights: DataFrame, width: int = 15) -> DataFrame:

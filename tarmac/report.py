@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from tarmac.plans import reference as ref
+from tarmac.plans import classic as ref
 from tarmac.sources import load_airports, load_carriers, register
 from tarmac.sources.flight_tables import load_flights_from_lines
 from tarmac.sources.tables import write_table

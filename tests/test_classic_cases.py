@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tarmac.plans import reference as ref
+from tarmac.plans import classic as ref
 from tarmac.schema import FLIGHT_COLUMNS, FLIGHT_SCHEMA
 
 # Ten flights of one day (2008-05-10), carrier DL, none cancelled:

@@ -9,7 +9,7 @@ import duckdb
 import pyarrow.parquet as pq
 import pytest
 
-from tarmac.plans import reference_sql
+from tarmac.plans import result_sql
 from tarmac.streaming import runs
 
 from compare import rows_of, same_rows
@@ -32,7 +32,7 @@ def _oracle(table, name):
     con = duckdb.connect()
     con.register("flight_updates_arrow", table)
     con.execute("CREATE VIEW flight_updates AS SELECT * FROM flight_updates_arrow")
-    return [tuple(r) for r in con.execute(reference_sql(name)).fetchall()]
+    return [tuple(r) for r in con.execute(result_sql(name)).fetchall()]
 
 
 JOBS = {
