@@ -12,6 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tarmac import __version__
+
 from tarmac.plans import aircraft as acf
 from tarmac.plans import airports as apt
 from tarmac.plans import carriers as car
@@ -346,8 +348,12 @@ def min_hops_from_origin(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _stream_state(spark: SparkSession, name: str, folder: str) -> str:
-    """Checkpoint and output folder of a feed job for the feed in ``folder``."""
-    return work_path(spark, "streams", name, source_token(folder))
+    """Checkpoint and output folder of a feed job for the feed in ``folder``.
+
+    Keyed by library version as well: a changed query cannot resume from the
+    state of an earlier one.
+    """
+    return work_path(spark, "streams", name, f"v{__version__}", source_token(folder))
 
 
 def updates_dedup(spark: SparkSession, folder: str) -> DataFrame:

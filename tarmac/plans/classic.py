@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.functions import count_where, flight_date, safe_ratio
+from tarmac.functions import count_where, flight_date
 from tarmac.operators import (
     calendar_moving_average,
     exact_percentiles,
@@ -234,5 +234,4 @@ __all__ = [
     "delay_moving_average",
     "trailing_week_delay_average",
     "airport_delay_moving_average",
-    "safe_ratio",
 ]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.functions import count_where, safe_ratio
+from tarmac.functions import count_where
 from tarmac.plans.classic import daily_delay_sums
 
 
@@ -135,5 +135,4 @@ __all__ = [
     "approx_delay_quantiles",
     "approx_median_distance",
     "security_cancellations_ranked",
-    "safe_ratio",
 ]

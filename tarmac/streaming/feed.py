@@ -156,5 +156,4 @@ __all__ = [
     "cancellation_windows",
     "activity_sessions",
     "STATUS_COLUMNS",
-    "F",
 ]
