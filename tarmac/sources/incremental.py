@@ -62,7 +62,7 @@ def loaded_quarantine(spark: SparkSession, table_dir: str) -> DataFrame | None:
 
 
 def load_new_files(spark: SparkSession, lines: DataFrame, table_dir: str,
-                   max_files: int | None = None) -> DataFrame:
+                   max_files: int | None = None, broadcast_files: int = 200_000) -> DataFrame:
     """Load the files of ``lines`` not loaded before; return the whole loaded table.
 
     ``max_files`` caps how many new files one run takes (the smallest names
@@ -77,9 +77,15 @@ def load_new_files(spark: SparkSession, lines: DataFrame, table_dir: str,
     run_id = f"r{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
     # Fix this run's file set once, so the parse and the ledger agree on it.
     todo = names.withColumn("run_id", F.lit(run_id)).checkpoint()
-    if todo.isEmpty():
+    new_files = todo.count()
+    if new_files == 0:
         return loaded_flights(spark, table_dir, lines)
-    parsed = parse_flight_lines(lines.join(todo.select("file_name"), "file_name", "left_semi"))
+    # The run's file list is broadcast when its size, known exactly, is small;
+    # otherwise the semi-join shuffles (adaptive execution splits a huge file).
+    names_side = todo.select("file_name")
+    if new_files <= broadcast_files:
+        names_side = F.broadcast(names_side)
+    parsed = parse_flight_lines(lines.join(names_side, "file_name", "left_semi"))
     parsed.write.mode("overwrite").partitionBy("valid").parquet(f"{table_dir}/parsed/run_id={run_id}")
     todo.coalesce(1).write.mode("append").parquet(f"{table_dir}/ledger")
     return loaded_flights(spark, table_dir, lines)
