@@ -1,6 +1,6 @@
 """The eleven classic on-time analytics, plus the summed taxi-time variant.
 
-Literal values of the original questions (the security code, the LAS-JFK
+Values the questions are usually asked with (the security code, the LAS-JFK
 route, the January-March range, the 95th percentile, the 5-day half window)
 are parameters with those defaults.  Each analytic reads only the frames it
 is given.
@@ -80,7 +80,8 @@ def taxi_time(flights: DataFrame) -> DataFrame:
     """Mean taxi time per airport, pooled over its roles as origin and destination.
 
     Each flight contributes ``(Origin, TaxiIn)`` and ``(Dest, TaxiOut)``; this
-    pairing is the one the original question uses.  Shortest first, NULL first.
+    pairing (taxi-in with the origin) is kept for comparability with earlier
+    reports of this figure.  Shortest first, NULL first.
     """
     return pooled_role_mean(
         flights, [("Origin", "TaxiIn"), ("Dest", "TaxiOut")], "airport", "taxi"
