@@ -47,8 +47,16 @@ def work_root(spark: SparkSession) -> str:
     private folder of its own, because a machine-local folder is not visible
     to the executors of a cluster.
     """
-    sc = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None  # a remote session: only the setting itself can name the folder
+    if sc is None:
+        if not root:
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder")
+        return root.rstrip("/")
+    root = root or sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
         current = sc.getCheckpointDir()
         if current:
