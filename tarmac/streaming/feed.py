@@ -129,19 +129,51 @@ def cancellation_windows(messages: DataFrame, size: str = "3 hours", slide: str
 
 
 def activity_sessions(messages: DataFrame, gap: str = "3 hours") -> DataFrame:
-    """Sessions of each aircraft's messages separated by ``gap`` of silence."""
+    """Sessions of each aircraft's messages separated by ``gap`` of silence.
+
+    Only the session bounds and the message count are kept, so the state of
+    a streaming session window is constant per session however long an
+    aircraft stays active; distinct flights are added by
+    :func:`sessions_with_flights`.
+    """
     m = with_status(messages).where(F.col("tail_num").isNotNull())
     if m.isStreaming:
         m = m.withWatermark("event_ts", LATENESS)
     agg = m.groupBy("tail_num", F.session_window("event_ts", gap).alias("s")).agg(
-        F.count(F.lit(1)).alias("messages"),
-        F.size(F.collect_set(_flight_key())).cast("long").alias("flights"),
+        F.count(F.lit(1)).alias("messages")
     )
     return agg.select(
         "tail_num",
         instant_wall_clock("s.start").alias("session_start"),
         instant_wall_clock("s.end").alias("session_end"),
-        "messages", "flights",
+        "messages",
+    )
+
+
+def sessions_with_flights(sessions: DataFrame, messages: DataFrame, gap: str = "3 hours") -> DataFrame:
+    """Add to each session the number of distinct flights its messages are about.
+
+    Each session is repeated once per calendar day it spans and joined with
+    that day's messages of the aircraft, then flight keys are counted
+    distinct per session.  The join key is (aircraft, day), so even an
+    aircraft that is never quiet is split by day rather than sent whole to
+    one task, and the distinct count is combined map-side.
+    """
+    last_event = F.col("session_end") - F.expr(f"INTERVAL {gap}")
+    spans = sessions.select(
+        "tail_num", "session_start", last_event.alias("last_event"),
+        F.explode(F.sequence(F.to_date("session_start"), F.to_date(last_event))).alias("day"),
+    )
+    msgs = messages.where(F.col("tail_num").isNotNull()).select(
+        "tail_num", "event_time", _flight_key().alias("flight"), F.to_date("event_time").alias("day")
+    )
+    inside = msgs.join(spans, ["tail_num", "day"]).where(
+        (F.col("event_time") >= F.col("session_start")) & (F.col("event_time") <= F.col("last_event"))
+    )
+    counts = inside.groupBy("tail_num", "session_start").agg(F.count_distinct("flight").alias("flights"))
+    return sessions.join(counts, ["tail_num", "session_start"], "left").select(
+        "tail_num", "session_start", "session_end", "messages",
+        F.coalesce(F.col("flights"), F.lit(0)).cast("long").alias("flights"),
     )
 
 
@@ -155,5 +187,6 @@ __all__ = [
     "departure_windows",
     "cancellation_windows",
     "activity_sessions",
+    "sessions_with_flights",
     "STATUS_COLUMNS",
 ]

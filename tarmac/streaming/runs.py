@@ -23,6 +23,7 @@ from tarmac.streaming.feed import (
     flight_state,
     late_update_counts,
     read_feed,
+    sessions_with_flights,
     read_feed_stream,
     unique_messages,
 )
@@ -215,6 +216,7 @@ def cancellation_alerts(spark: SparkSession, feed_dir: str, state_dir: str,
 def aircraft_sessions(spark: SparkSession, feed_dir: str, state_dir: str,
                       files_per_batch: int | None = 1) -> DataFrame:
     """Activity sessions of each aircraft, separated by three quiet hours."""
-    return _closed_then_open(spark, feed_dir, state_dir, "aircraft_activity_sessions", activity_sessions,
-                             ["tail_num", "session_start"], "session_end", "session_start", "1 day",
-                             files_per_batch, edge="3 hours")
+    sessions = _closed_then_open(spark, feed_dir, state_dir, "aircraft_activity_sessions", activity_sessions,
+                                 ["tail_num", "session_start"], "session_end", "session_start", "1 day",
+                                 files_per_batch, edge="3 hours")
+    return sessions_with_flights(sessions, unique_messages(read_feed(spark, feed_dir)))
