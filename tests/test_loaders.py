@@ -56,3 +56,15 @@ def test_airports_pass_extra_columns(spark, sample_dir):
     assert df.columns == ["iata", "airport", "city", "state", "country", "lat", "long"]
     assert spark.catalog.tableExists("airports")
     assert df.count() == spark.read.parquet(os.path.join(sample_dir, "airports.parquet")).count()
+
+
+def test_sql_over_registered_views(spark, sample_dir):
+    # The loaders name their relations so analysts can query them with SQL.
+    load_carriers(spark, os.path.join(sample_dir, "carriers.parquet"))
+    load_airports(spark, os.path.join(sample_dir, "airports.parquet"))
+    spark.read.parquet(os.path.join(sample_dir, "flights.parquet")).createOrReplaceTempView("airtraffic")
+    got = spark.sql(
+        "SELECT c.Description, count(*) AS n FROM airTraffic f JOIN carriers c ON f.UniqueCarrier = c.Code "
+        "JOIN airports a ON a.iata = f.origin GROUP BY c.Description"
+    ).collect()
+    assert got and all(r.n > 0 for r in got)
