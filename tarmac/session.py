@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import os
 import tempfile
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -77,11 +76,6 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([work_root(spark), *parts])
 
 
-def run_path(spark: SparkSession, name: str) -> str:
-    """A fresh, unique folder under :func:`work_root` for one run of ``name``."""
-    return work_path(spark, "runs", f"{name}-{uuid.uuid4().hex[:12]}")
-
-
 def source_token(path: str) -> str:
     """A short stable token naming an input path, to key per-input state."""
     import hashlib

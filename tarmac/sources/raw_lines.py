@@ -41,13 +41,6 @@ REASON_FIELD_COUNT = "wrong_field_count"
 REASON_INTEGER = "bad_integer"
 
 
-def _field_value(token: Column) -> Column:
-    """Text of one field: quotes removed (doubled quotes collapsed) when quoted,
-    NULL for an unquoted NA or empty field, otherwise the field as written."""
-    quoted = F.replace(F.substring(token, F.lit(2), F.length(token) - 2), F.lit('""'), F.lit('"'))
-    return F.when(token.startswith('"'), quoted).when(token.isin("NA", ""), F.lit(None)).otherwise(token)
-
-
 def _int_value(token: Column) -> Column:
     """An integer field's value; NA, empty and out-of-range text give NULL."""
     return F.translate(token, '"', "").try_cast("int")

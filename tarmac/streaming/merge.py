@@ -9,18 +9,6 @@ from tarmac.functions import flight_date, normalized_status
 from tarmac.schema import FEED_STATUSES, FLIGHT_COLUMNS, FLIGHT_FIELDS
 from tarmac.streaming.feed import flight_state, unique_messages
 
-# The quarantine reasons of the feed check, in report order.
-FEED_RULES = [
-    "bad_status",
-    "unnormalized_status",
-    "unknown_carrier",
-    "unknown_airport",
-    "time_order",
-    "missing_code",
-    "late",
-]
-
-
 def apply_updates_to_flights(flights: DataFrame, feed: DataFrame) -> DataFrame:
     """Merge each flight's latest feed state into the flight table.
 

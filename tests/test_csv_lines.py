@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tarmac.schema import FLIGHT_COLUMNS, FLIGHT_FIELDS
+from tarmac.sources.flight_tables import load_flights_from_lines, read_quarantine
 from tarmac.sources.raw_lines import FLIGHT_HEADER, parse_flight_lines, valid_flights, quarantined_lines
 
 from compare import same_rows
@@ -132,3 +133,14 @@ def test_quarantine_reasons(spark):
         ("b.csv", 2): "file_header_mismatch",
     }
     assert len(FLIGHT_COLUMNS) == 29
+
+
+def test_written_parse_splits_into_flights_and_quarantine(spark, mid_dir):
+    import tempfile
+
+    lines = spark.read.parquet(os.path.join(mid_dir, "ontime_csv.parquet"))
+    path = tempfile.mkdtemp(prefix="parsed-") + "/t"
+    flights = load_flights_from_lines(spark, lines, path)
+    quarantine = read_quarantine(spark, path)
+    assert flights.count() + quarantine.count() == lines.where("regexp_replace(line, '\\r$', '') <> ''").count() - (
+        lines.where("line_no = 1").count() - quarantine.where("line_no = 1").count())

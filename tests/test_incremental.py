@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from tarmac.sources.incremental import load_new_files
+from tarmac.sources.incremental import load_new_files, loaded_quarantine
 from tarmac.sources.raw_lines import parse_flight_lines, valid_flights
 
 from compare import rows_of, same_rows
@@ -30,3 +30,5 @@ def test_runs_and_failed_run_give_one_shot_result(spark, mid_dir):
     assert same_rows(got, want) is None, same_rows(got, want)
     # Nothing new: the table does not change.
     assert same_rows(rows_of(load_new_files(spark, lines, table_dir)), want) is None
+    quarantine = loaded_quarantine(spark, table_dir)
+    assert quarantine.count() > 0 and quarantine.where(quarantine.file_name.isNull()).count() == 0
