@@ -200,7 +200,10 @@ class ByteBpe(dict):
         return self.pool[shift + np.arange(len(shift))]
 
 
-codec = lru_cache(maxsize=1)(ByteBpe)  # a Python worker keeps it from task to task
+@lru_cache(maxsize=1)
+def codec(rank_file: bytes) -> ByteBpe:
+    """The codec of a rank file; a Python worker keeps it from task to task."""
+    return ByteBpe(rank_file)
 
 
 def read_vocabulary(path: str) -> bytes:

@@ -117,7 +117,10 @@ class WordCounts(dict):
         return total
 
 
-counter = lru_cache(maxsize=1)(WordCounts)  # a Python worker keeps it from task to task
+@lru_cache(maxsize=1)
+def counter(tokenizer_file: bytes) -> WordCounts:
+    """The counts of a tokenizer file; a Python worker keeps them from task to task."""
+    return WordCounts(tokenizer_file)
 
 
 def count_tokens(docs: DataFrame, path: str | None = None, limit: int = LIMIT) -> DataFrame:
