@@ -46,14 +46,15 @@ IS_SPACE = np.zeros(256, dtype=bool)
 IS_SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 
 
-def word_spans(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_spans(raw: np.ndarray, offsets: np.ndarray,
+               separators: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end byte of every word, and how many words each text has.
 
     A word is a run of bytes that are no separators; it ends with its text.
     """
     if not len(raw):
         return np.empty(0, np.int64), np.empty(0, np.int64), np.zeros(len(offsets) - 1, np.int64)
-    inside = ~IS_SPACE[raw]
+    inside = ~separators[raw]
     before = np.empty(len(raw), dtype=bool)
     before[0] = False
     before[1:] = inside[:-1]
@@ -66,3 +67,31 @@ def word_spans(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     ends = np.flatnonzero(inside & ~after) + 1
     counts = np.diff(np.searchsorted(starts, offsets))
     return starts, ends, counts
+
+
+def mixed(x: np.ndarray) -> np.ndarray:
+    """64-bit numbers scattered so that every bit depends on all bits of ``x``."""
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
+
+
+def eight_bytes(raw: np.ndarray) -> np.ndarray:
+    """A view of the eight bytes from each place of ``raw`` on, as little-endian numbers; zeros follow the end."""
+    padded = np.concatenate([raw, np.zeros(8, np.uint8)])
+    return np.ndarray((len(raw) + 1,), "<u8", padded, strides=(1,))
+
+
+def span_hashes(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the bytes of every span."""
+    view, left = eight_bytes(raw), ends - starts
+    hashes = left.astype(np.uint64)
+    rows, at = np.arange(len(starts)), starts
+    while len(rows):
+        word = view[at]
+        short = left < 8
+        word[short] &= (np.uint64(1) << (left[short] * 8).astype(np.uint64)) - np.uint64(1)
+        hashes[rows] = mixed(hashes[rows] * np.uint64(0x9E3779B97F4A7C15) + word)
+        more = left > 8
+        rows, at, left = rows[more], at[more] + 8, left[more] - 8
+    return hashes
