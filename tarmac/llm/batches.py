@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 # Bytes of text worked on at a time.  A longer single text forms its own piece.
-PIECE_BYTES = 8 << 20
+PIECE_BYTES = 4 << 20
 
 
 def pieces(batches: Iterable[pa.RecordBatch], column: str = "text",

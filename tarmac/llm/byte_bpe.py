@@ -30,7 +30,7 @@ from tarmac.sources import read_table
 SPLIT = r""" ?\p{L}+| ?\p{N}+|'(?:s|t|re|ve|m|ll|d)| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_50k.tiktoken"
 # Parts whose ids a worker remembers; at more it starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 300_000
 # Parts of at most so many bytes are merged side by side, so many at a time.
 SHORT = (8, 16, 32)
 TOGETHER = 50_000
