@@ -95,3 +95,22 @@ def span_hashes(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
         more = left > 8
         rows, at, left = rows[more], at[more] + 8, left[more] - 8
     return hashes
+
+
+def groups(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[pa.RecordBatch]:
+    """The rows of each value of the whole-number columns ``keys``; equal ones follow each other."""
+    held: list[pa.RecordBatch] = []
+    last = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        values = np.stack([batch.column(key).to_numpy() for key in keys], axis=1)
+        cuts = np.flatnonzero((values[1:] != values[:-1]).any(axis=1)) + 1
+        for start, end in zip([0, *cuts.tolist()], [*cuts.tolist(), batch.num_rows], strict=True):
+            if held and (values[start] != last).any():
+                yield held[0] if len(held) == 1 else pa.concat_batches(held)
+                held = []
+            held.append(batch.slice(start, end - start))
+            last = values[start]
+    if held:
+        yield held[0] if len(held) == 1 else pa.concat_batches(held)

@@ -129,6 +129,14 @@ def _split_collisions(found: DataFrame, texts: DataFrame) -> DataFrame:
     return untouched.select(regrouped.columns).unionByName(regrouped)
 
 
+def without_copies(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row of every group of equal texts, the one that :func:`find_copies` keeps."""
+    row = lambda digest: F.concat_ws(" ", F.col("doc_id").cast("string"), digest)
+    kept = find_copies(docs).where("kept").select(row(F.col("text_sha256")).alias("_row"))
+    keyed = docs.withColumn("_row", row(text_digest(normalised(F.col("text")))))
+    return keyed.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
+
+
 def copies_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The exact copies among all ``documents``: one row per document."""
     return find_copies(read_table(spark, folder, "documents"))

@@ -202,18 +202,17 @@ def fit(labelled: DataFrame, path: str | None = None) -> tuple[list[str], np.nda
     return languages, chances, np.log([shares[lang] / total for lang in languages])
 
 
-def predict(docs: DataFrame, model: tuple[list[str], np.ndarray, np.ndarray], path: str | None = None) -> DataFrame:
-    """``docs`` (``doc_id``, ``text``) as ``doc_id``, ``lang_pred`` and ``score``.
+def classifier(model: tuple[list[str], np.ndarray, np.ndarray], path: str | None = None):
+    """A function from Arrow batches to (batch, languages, scores), for use inside tasks.
 
     The score is the language's probability given the text, if it is one of the
     model's.  A null text, one without letters, and any text under a model
-    without languages get ``und`` and score 0.  Rows that repeat get the same answer
-    each; an empty table gives an empty result; other columns are ignored.
+    without languages get ``und`` and score 0.
     """
     languages, chances, shares = model
     codes = known_pieces(path or vocabulary_path())
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def classify(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.Array, pa.Array]]:
         find, names = Pieces(codes), pa.array([*languages, UNKNOWN])
         for batch in pieces(batches, max_bytes=4 * BATCH_BYTES // max(4, len(languages))):
             raw, offsets = flat_bytes(pc.utf8_lower(batch.column("text")))
@@ -237,8 +236,22 @@ def predict(docs: DataFrame, model: tuple[list[str], np.ndarray, np.ndarray], pa
             if speaks.any():
                 best[speaks] = likely[speaks].argmax(axis=1)
                 score[speaks] = 1 / np.exp(likely - likely.max(axis=1, keepdims=True)).sum(axis=1)[speaks]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), names.take(pa.array(best)), pa.array(score)], ["doc_id", "lang_pred", "score"])
+            yield batch, names.take(pa.array(best)), pa.array(score)
+
+    return classify
+
+
+def predict(docs: DataFrame, model: tuple[list[str], np.ndarray, np.ndarray], path: str | None = None) -> DataFrame:
+    """``docs`` (``doc_id``, ``text``) as ``doc_id``, ``lang_pred`` and ``score``; see :func:`classifier`.
+
+    Rows that repeat get the same answer each; an empty table gives an empty
+    result; other columns are ignored.
+    """
+    classify = classifier(model, path)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, languages, scores in classify(batches):
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), languages, scores], ["doc_id", "lang_pred", "score"])
 
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     return texts.mapInArrow(run, "doc_id bigint, lang_pred string, score double")
@@ -261,9 +274,13 @@ def fit_documents(docs: DataFrame, size: int = FIT_DOCUMENTS) -> tuple[list[str]
 
 def documents_in_a_language(docs: DataFrame) -> DataFrame:
     """``docs`` without those whose text is in no language: null, or without letters."""
-    spoken = predict(docs, fit_documents(docs)).where(F.col("lang_pred") != UNKNOWN)
-    return docs.join(spoken.select(F.col("doc_id").alias("_id")).distinct(), F.col("doc_id") == F.col("_id"),
-                     "left_semi")
+    classify = classifier(fit_documents(docs))
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, languages, _ in classify(batches):
+            yield batch.filter(pc.not_equal(languages, UNKNOWN))
+
+    return docs.mapInArrow(run, docs.schema)
 
 
 def languages_of_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -123,7 +123,7 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_CO
     ranked = counts.join(levels, same).drop("of", "level")
 
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) + 0.5) / float(1 << 53)
-    odds = lambda p: p / (1 - p)
+    odds = lambda p: p / (1 - p)
     ranked = ranked.withColumn("rank_by", F.when(F.col("chance") > 0, odds(uniform) / odds(F.col("chance"))))
     # Where a document stands in its source, about: the slices get about as many rows each.
     scaled = F.col("rank_by") * odds(F.col("mean_chance"))

@@ -190,7 +190,7 @@ def nearest(embeddings: DataFrame, every: int = 20, k: int = NEAREST, recall: fl
 
     # A block is as wide as the window, so a query's window touches three at most.
     width = max(1, reach)
-    block = lambda cell: F.floor(cell / width).cast("int")
+    block = lambda cell: F.floor(cell / width).cast("int")
     placed = (
         points.mapInArrow(place, f"vec_id bigint, vector {kind}, query boolean, cells array<int>")
         .select("vec_id", "vector", "query", F.posexplode("cells").alias("curve", "cell"))
@@ -199,12 +199,12 @@ def nearest(embeddings: DataFrame, every: int = 20, k: int = NEAREST, recall: fl
             block(F.least(F.col("cell") + reach, F.lit(CELLS - 1))))).otherwise(F.array(block(F.col("cell"))))))
     )
     # Large blocks are compared in parts: every part of the candidates with every part of the queries.
-    parts = lambda rows, most: F.ceil(F.greatest(rows, F.lit(1)) / most).cast("int")
+    parts = lambda rows, most: F.ceil(F.greatest(rows, F.lit(1)) / most).cast("int")
     sizes = placed.groupBy("curve", "block").agg(
         parts(F.count_if(~F.col("query")), CANDIDATES).alias("parts"),
         parts(F.count_if("query"), QUERIES).alias("query_parts"))
-    own = lambda count: F.array(F.pmod(F.xxhash64("vec_id"), count).cast("int"))
-    every_part = lambda count: F.sequence(F.lit(0), F.col(count) - 1)
+    own = lambda count: F.array(F.pmod(F.xxhash64("vec_id"), count).cast("int"))
+    every_part = lambda count: F.sequence(F.lit(0), F.col(count) - 1)
     dealt = (
         placed.join(F.broadcast(sizes), ["curve", "block"])  # at most CURVES * CELLS rows
         .withColumn("part", F.explode(F.when(F.col("query"), every_part("parts")).otherwise(own(F.col("parts")))))
