@@ -19,8 +19,13 @@ from pyspark.sql import functions as F
 from tarmac.session import work_root
 from tarmac.sources import read_table
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State lives in RocksDB on the executors' disks.  Each partition has a store of
+# its own, so the stores must not reserve disk space that they may never use.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 DIGEST_SCHEMA = "doc_id bigint, text_sha256 string"
 GROUP_SCHEMA = "text_sha256 string, keep_id bigint, group_size bigint, batch bigint"
@@ -50,8 +55,9 @@ def update_groups(spark: SparkSession, digests: str, groups: str, checkpoint: st
     Returns the current row of every group: ``text_sha256``, ``keep_id`` and
     ``group_size``.
     """
-    before = spark.conf.get(STATE_STORE, None)
-    spark.conf.set(STATE_STORE, ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in STATE_SETTINGS}
+    for key, value in STATE_SETTINGS.items():
+        spark.conf.set(key, value)
     try:
         changed = (
             spark.readStream.schema(DIGEST_SCHEMA).parquet(digests)
@@ -67,10 +73,11 @@ def update_groups(spark: SparkSession, digests: str, groups: str, checkpoint: st
          .option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start().awaitTermination())
     finally:
-        if before is None:
-            spark.conf.unset(STATE_STORE)
-        else:
-            spark.conf.set(STATE_STORE, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
     latest = F.max(F.struct("batch", "keep_id", "group_size")).alias("latest")
     return (
         spark.read.schema(GROUP_SCHEMA).option("recursiveFileLookup", "true").parquet(groups)
