@@ -91,6 +91,18 @@ def sketches(docs: DataFrame, words: int = WORDS) -> DataFrame:
     return docs.mapInArrow(run, "doc_id bigint, n_shingles bigint, digest binary, bands array<bigint>")
 
 
+def packed_set(hashes: np.ndarray) -> bytes:
+    """The upper six bytes of every hash: enough to tell shingles apart, and a quarter less to send."""
+    return hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 2:].tobytes()
+
+
+def unpacked_set(packed: pa.Buffer) -> np.ndarray:
+    upper = np.frombuffer(packed, np.uint8).reshape(-1, 6)
+    hashes = np.zeros((len(upper), 8), np.uint8)
+    hashes[:, :6] = upper
+    return hashes.view("<u8").ravel()
+
+
 class SignatureTree:
     """Sets in a tree of bitmaps; finds enough links between them to connect what is connected."""
 
@@ -202,7 +214,7 @@ def connect(members: DataFrame, percent: int) -> DataFrame:
             if len(first) < 2:
                 continue
             packed = group.column("shingles")
-            sets = [np.frombuffer(packed[int(at)].as_buffer(), np.uint64) for at in first]
+            sets = [unpacked_set(packed[int(at)].as_buffer()) for at in first]
             links = SignatureTree(sets, group.column("known").to_numpy()[first], percent).connect()
             if links:
                 a, b = ids[first][np.array(links).T]
@@ -230,12 +242,12 @@ def similar_sets(docs: DataFrame, sets: DataFrame, words: int, percent: int) ->
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, max_bytes=BATCH_BYTES):
             found, amounts = shingles(batch.column("text"), words)
-            own = [np.unique(some).tobytes() for some in np.split(found, np.cumsum(amounts)[:-1])]
+            own = [packed_set(np.unique(some)) for some in np.split(found, np.cumsum(amounts)[:-1])]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(own, pa.binary())], ["set_id", "shingles"])
 
     wanted = chosen.select(F.col("set_id").alias("doc_id")).distinct()
-    packed = (docs.join(wanted, "doc_id", "left_semi").mapInArrow(pack, "set_id bigint, shingles binary")
-              .dropDuplicates(["set_id"]).checkpoint())
+    packed = (docs.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+              .mapInArrow(pack, "set_id bigint, shingles binary").checkpoint())
     number = F.pmod(F.xxhash64("set_id", "bucket"), F.lit(1 << 40))
     own_part = F.array(F.pmod(number, F.col("parts")).cast("int"))
     all_parts = F.sequence(F.lit(0), F.col("parts") - 1)
@@ -268,7 +280,7 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
 
     Null, empty and blank texts have no shingles and no links.  A row without an
     id has no links and no component.  Rows that repeat get the same answer
-    each; an empty table gives an empty result; other columns are ignored.
+    each; rows of one id should hold one text.  An empty table gives an empty result; other columns are ignored.
     """
     work_root(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
