@@ -9,4 +9,4 @@ status-feed jobs in :mod:`tarmac.streaming`.  :mod:`tarmac.jobs` wires each
 analytic to tables stored as Parquet in one folder.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -394,9 +394,11 @@ def apply_updates_to_flights(spark: SparkSession, folder: str) -> DataFrame:
 
 def update_feed_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Write the quarantine (update_id, reason) and the clean feed; return the quarantine."""
-    feed, carriers, airports = read_feed(spark, folder), _carriers(spark, folder), _airports(spark, folder)
-    write_table(mrg.clean_messages(feed, carriers, airports), _output(spark, "feed_clean", folder))
-    return write_table(mrg.feed_violations(feed, carriers, airports), _output(spark, "feed_quarantine", folder))
+    feed = read_feed(spark, folder)
+    violations = mrg.feed_violations(feed, _carriers(spark, folder), _airports(spark, folder))
+    quarantine = write_table(violations, _output(spark, "feed_quarantine", folder))
+    write_table(mrg.clean_messages(feed, quarantine), _output(spark, "feed_clean", folder))
+    return quarantine
 
 
 def incremental_csv_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -420,6 +422,16 @@ def cancellation_classifier(spark: SparkSession, folder: str) -> DataFrame:
     return mdl.cancellation_classifier(_flights(spark, folder))
 
 
+def cancellation_model_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Ranking quality and calibration of the cancellation model on the latest days."""
+    return mdl.cancellation_model_quality(_flights(spark, folder))
+
+
+def route_delay_forecast_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly error of the route delay forecast beside that of the previous week's value."""
+    return mdl.route_delay_forecast_accuracy(_flights(spark, folder))
+
+
 def arrival_delay_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return mdl.arrival_delay_forecast(_flights(spark, folder))
 
@@ -439,7 +451,7 @@ def traffic_report_run(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def airport_delay_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Per-airport delay profile: by 4-hour block, by month, and delay-cause shares."""
+    """Per-airport delay profile: by hour, by month, and delay-cause shares."""
     return mdl.airport_delay_profiles(_flights(spark, folder))
 
 

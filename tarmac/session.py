@@ -20,6 +20,8 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Messages of a busy aircraft are merged to sessions inside each task first.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
@@ -80,4 +82,5 @@ def source_token(path: str) -> str:
     """A short stable token naming an input path, to key per-input state."""
     import hashlib
 
-    return hashlib.sha1(os.path.abspath(path).encode()).hexdigest()[:12]
+    place = path.rstrip("/") if "://" in path else os.path.abspath(path)
+    return hashlib.sha1(place.encode()).hexdigest()[:12]

@@ -3,11 +3,12 @@
 The input is the table of raw delivered lines; a delivered file is all lines
 of one ``file_name``.  Each run:
 
-1. finds file names not in the load ledger (an anti-join on the distinct
-   names, one row per file);
+1. finds file names that no committed run has loaded (an anti-join on the
+   distinct names, one row per file);
 2. parses only those files' lines, once, exactly as the one-shot loader
-   does, and writes them to a partition named after the run;
-3. appends the run's file names to the ledger: this write is the commit.
+   does, and writes them and the list of files to partitions named after the
+   run;
+3. appends the run to the ledger: this write of one row is the commit.
 
 Readers see only runs present in the ledger.  A run stopped between steps 2
 and 3 leaves an uncommitted partition that nobody reads, and the next run
@@ -23,33 +24,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.sources.raw_lines import parse_flight_lines, quarantined_lines, valid_flights
-
-
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        df = spark.read.parquet(path)
-        df.schema
-        return df
-    except Exception:
-        return None
+from tarmac.sources.tables import read_if_written
 
 
 def committed_runs(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    """The ledger: one row per loaded file with the run that loaded it."""
-    return _read_or_none(spark, f"{table_dir}/ledger")
+    """The ledger: one row per committed run."""
+    return read_if_written(spark, f"{table_dir}/ledger")
 
 
-def _committed_parse(spark: SparkSession, table_dir: str) -> DataFrame | None:
+def _committed(spark: SparkSession, table_dir: str, table: str) -> DataFrame | None:
+    """The rows that committed runs wrote to ``table``; None before the first run."""
     ledger = committed_runs(spark, table_dir)
-    parsed = _read_or_none(spark, f"{table_dir}/parsed")
-    if ledger is None or parsed is None:
+    if ledger is None:
         return None
-    return parsed.join(ledger.select("run_id").distinct(), "run_id", "left_semi")
+    return spark.read.parquet(f"{table_dir}/{table}").join(ledger, "run_id", "left_semi")
 
 
 def loaded_flights(spark: SparkSession, table_dir: str, empty_like: DataFrame) -> DataFrame:
     """The typed flight table of all committed runs (with file_name and line_no)."""
-    parsed = _committed_parse(spark, table_dir)
+    parsed = _committed(spark, table_dir, "parsed")
     if parsed is None:
         return valid_flights(parse_flight_lines(empty_like.limit(0)))
     return valid_flights(parsed)
@@ -57,35 +50,30 @@ def loaded_flights(spark: SparkSession, table_dir: str, empty_like: DataFrame) -
 
 def loaded_quarantine(spark: SparkSession, table_dir: str) -> DataFrame | None:
     """Quarantined lines of all committed runs."""
-    parsed = _committed_parse(spark, table_dir)
+    parsed = _committed(spark, table_dir, "parsed")
     return None if parsed is None else quarantined_lines(parsed)
 
 
 def load_new_files(spark: SparkSession, lines: DataFrame, table_dir: str,
-                   max_files: int | None = None, broadcast_files: int = 200_000) -> DataFrame:
+                   max_files: int | None = None) -> DataFrame:
     """Load the files of ``lines`` not loaded before; return the whole loaded table.
 
     ``max_files`` caps how many new files one run takes (the smallest names
     first); later runs take the rest.
     """
-    ledger = committed_runs(spark, table_dir)
+    loaded = _committed(spark, table_dir, "files")
     names = lines.select("file_name").distinct()
-    if ledger is not None:
-        names = names.join(ledger.select("file_name"), "file_name", "left_anti")
+    if loaded is not None:
+        names = names.join(loaded.select("file_name"), "file_name", "left_anti")
     if max_files is not None:
         names = names.orderBy("file_name").limit(max_files)
     run_id = f"r{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-    # Fix this run's file set once, so the parse and the ledger agree on it.
-    todo = names.withColumn("run_id", F.lit(run_id)).checkpoint()
-    new_files = todo.count()
-    if new_files == 0:
+    # Fix this run's file set once, so the parse and the file list agree on it.
+    todo = names.checkpoint()
+    if todo.isEmpty():
         return loaded_flights(spark, table_dir, lines)
-    # The run's file list is broadcast when its size, known exactly, is small;
-    # otherwise the semi-join shuffles (adaptive execution splits a huge file).
-    names_side = todo.select("file_name")
-    if new_files <= broadcast_files:
-        names_side = F.broadcast(names_side)
-    parsed = parse_flight_lines(lines.join(names_side, "file_name", "left_semi"))
+    parsed = parse_flight_lines(lines.join(todo, "file_name", "left_semi"))
     parsed.write.mode("overwrite").partitionBy("valid").parquet(f"{table_dir}/parsed/run_id={run_id}")
-    todo.coalesce(1).write.mode("append").parquet(f"{table_dir}/ledger")
+    todo.write.mode("overwrite").parquet(f"{table_dir}/files/run_id={run_id}")
+    spark.createDataFrame([(run_id,)], "run_id string").write.mode("append").parquet(f"{table_dir}/ledger")
     return loaded_flights(spark, table_dir, lines)

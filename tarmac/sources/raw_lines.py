@@ -56,10 +56,10 @@ _INT_POSITIONS = [i for i, (_, kind) in enumerate(FLIGHT_FIELDS) if kind == "int
 # fields NA, empty or optionally signed digits (bare or inside quotes).
 _STRING_FIELD = r'(?:"(?:[^"]|"")*+"|[^,"]*+)'
 _INT_FIELD = r'(?:NA|-?[0-9]++|"(?:NA|-?[0-9]++)?")?'
-LINE_PATTERN = "^" + ",".join(_INT_FIELD if kind == "int" else _STRING_FIELD for _, kind in FLIGHT_FIELDS) + "$"
+LINE_PATTERN = "^" + ",".join(_INT_FIELD if kind == "int" else _STRING_FIELD for _, kind in FLIGHT_FIELDS) + r"\z"
 
 # A field of ten or more digits may not fit in 32 bits and is checked one by one.
-_LONG_NUMBER = r'(?:^|,)"?-?[0-9]{10,}"?(?:,|$)'
+_LONG_NUMBER = r'(?:^|,)"?-?[0-9]{10,}"?(?:,|\z)'
 
 
 def parse_flight_lines(lines: DataFrame) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def table_path(folder: str, name: str) -> str:
@@ -15,6 +17,20 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def read_if_written(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if there is no such path.
+
+    Any other failure to read is raised: a table that can't be read just now is
+    not an empty one.
+    """
+    try:
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def register(df: DataFrame, name: str) -> DataFrame:
     """Register ``df`` as temporary view ``name``, replacing any earlier one."""
     df.createOrReplaceTempView(name)
@@ -26,10 +42,10 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     """Write ``df`` as Parquet at ``path``, replacing its content; return it read back.
 
     Overwriting the whole path makes a rerun idempotent.  With
-    ``partition_by`` each task sorts its rows by the partition columns before
-    writing, so it keeps one open file at a time and no shuffle is needed.
+    ``partition_by`` the rows of a partition are brought together first, so
+    that it gets few files; adaptive execution splits large partitions.
     """
-    writer_df = df.sortWithinPartitions(*partition_by) if partition_by else df
+    writer_df = df.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by) if partition_by else df
     writer = (
         writer_df.write.mode("overwrite")
         .option("maxRecordsPerFile", max_records_per_file)
@@ -37,5 +53,4 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    back = df.sparkSession.read.parquet(path)
-    return back.select(*df.columns)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)

@@ -15,18 +15,25 @@ FEED_PATTERN = "flight_updates*.parquet"
 LATENESS = "4 days"
 
 
+# Files that one micro-batch of a stream takes at most.
+FILES_PER_BATCH = 1000
+
+
 def read_feed_stream(spark: SparkSession, folder: str, pattern: str = FEED_PATTERN,
-                     files_per_batch: int | None = 1) -> DataFrame:
-    """The feed files in ``folder`` as a stream, oldest files first."""
-    reader = spark.readStream.schema(UPDATE_SCHEMA).option("pathGlobFilter", pattern)
+                     files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
+    """The feed files in ``folder`` as a stream, oldest files first.
+
+    What matches ``pattern`` may be a file or a folder of part files.
+    """
+    reader = spark.readStream.schema(UPDATE_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{pattern}")
 
 
 def read_feed(spark: SparkSession, folder: str, pattern: str = FEED_PATTERN) -> DataFrame:
     """The feed files in ``folder`` as a static DataFrame."""
-    return spark.read.schema(UPDATE_SCHEMA).option("pathGlobFilter", pattern).parquet(folder)
+    return spark.read.schema(UPDATE_SCHEMA).parquet(f"{folder.rstrip('/')}/{pattern}")
 
 
 def unique_messages(feed: DataFrame) -> DataFrame:
@@ -129,7 +136,10 @@ def cancellation_windows(messages: DataFrame, size: str = "3 hours", slide: str
 
 
 def activity_sessions(messages: DataFrame, gap: str = "3 hours") -> DataFrame:
-    """Sessions of each aircraft's messages separated by ``gap`` of silence.
+    """Sessions of each aircraft's messages separated by ``gap`` of silence or more.
+
+    Spark joins sessions that touch, so its sessions are closed one microsecond
+    earlier and their end is moved back.
 
     Only the session bounds and the message count are kept, so the state of
     a streaming session window is constant per session however long an
@@ -139,13 +149,14 @@ def activity_sessions(messages: DataFrame, gap: str = "3 hours") -> DataFrame:
     m = with_status(messages).where(F.col("tail_num").isNotNull())
     if m.isStreaming:
         m = m.withWatermark("event_ts", LATENESS)
-    agg = m.groupBy("tail_num", F.session_window("event_ts", gap).alias("s")).agg(
+    shorter = F.session_window("event_ts", f"{gap} -1 microseconds")
+    agg = m.groupBy("tail_num", shorter.alias("s")).agg(
         F.count(F.lit(1)).alias("messages")
     )
     return agg.select(
         "tail_num",
         instant_wall_clock("s.start").alias("session_start"),
-        instant_wall_clock("s.end").alias("session_end"),
+        (instant_wall_clock("s.end") + F.expr("INTERVAL 1 MICROSECOND")).alias("session_end"),
         "messages",
     )
 

@@ -110,7 +110,6 @@ def feed_violations(feed: DataFrame, carriers: DataFrame, airports: DataFrame,
     return checked.select("update_id", F.explode(reasons).alias("reason"))
 
 
-def clean_messages(feed: DataFrame, carriers: DataFrame, airports: DataFrame) -> DataFrame:
-    """Distinct messages that fail no rule, passed on to downstream jobs."""
-    bad = feed_violations(feed, carriers, airports).select("update_id").distinct()
-    return unique_messages(feed).join(bad, "update_id", "left_anti")
+def clean_messages(feed: DataFrame, violations: DataFrame) -> DataFrame:
+    """Distinct messages of ``feed`` without any of ``violations``, passed on to downstream jobs."""
+    return unique_messages(feed.join(violations.select("update_id").distinct(), "update_id", "left_anti"))

@@ -13,9 +13,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tarmac.schema import FLIGHT_KEY
+from tarmac.sources import read_if_written
 from tarmac.streaming.feed import (
+    FILES_PER_BATCH,
     STATUS_COLUMNS,
     activity_sessions,
     cancellation_windows,
@@ -36,13 +39,6 @@ def _finish(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-def _empty_table(spark: SparkSession, stream: DataFrame, path: str) -> None:
-    """Anchor an upsert table's schema with an empty version -1, so reads never fail."""
-    spark.createDataFrame([], stream.schema).withColumn("batch_id", F.lit(-1).cast("long")).write.mode(
-        "overwrite"
-    ).partitionBy("batch_id").parquet(path)
-
-
 def upsert_by_batch(spark: SparkSession, stream: DataFrame, state_dir: str, name: str,
                     keys: Sequence[str], snapshot_every: int = 50) -> DataFrame:
     """Run an update-mode stream into a keyed table versioned by micro-batch id.
@@ -57,8 +53,6 @@ def upsert_by_batch(spark: SparkSession, stream: DataFrame, state_dir: str, name
     table.
     """
     table = f"{state_dir}/table"
-    if not _exists(spark, table):
-        _empty_table(spark, stream, table)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
@@ -71,26 +65,30 @@ def upsert_by_batch(spark: SparkSession, stream: DataFrame, state_dir: str, name
         .start()
     )
     _finish(query)
-    current, snapshot_upto, newest = current_versions(spark, state_dir, keys)
+    current, snapshot_upto, newest = current_versions(spark, state_dir, keys, stream.schema)
     if newest is not None and newest - snapshot_upto >= snapshot_every:
         current.write.mode("overwrite").parquet(f"{state_dir}/snapshots/upto={newest}")
         spark.createDataFrame([(newest,)], "upto long").write.mode("append").parquet(f"{state_dir}/snapshot_log")
-        current, _, _ = current_versions(spark, state_dir, keys)
+        current, _, _ = current_versions(spark, state_dir, keys, stream.schema)
     return current
 
 
-def current_versions(spark: SparkSession, state_dir: str,
-                     keys: Sequence[str]) -> tuple[DataFrame, int, int | None]:
+def current_versions(spark: SparkSession, state_dir: str, keys: Sequence[str],
+                     schema: StructType) -> tuple[DataFrame, int, int | None]:
     """Newest row per key: the last committed snapshot plus the batches after it.
 
     Also returns the snapshot's batch id (-1 without one) and the newest
     batch id present.
     """
-    log = _read_or_none(spark, f"{state_dir}/snapshot_log")
+    log = read_if_written(spark, f"{state_dir}/snapshot_log")
     upto = -1
     if log is not None:
         upto = log.agg(F.max("upto")).first()[0]
-    versions = spark.read.parquet(f"{state_dir}/table").where(F.col("batch_id") > upto)
+    versioned = StructType([*schema, StructField("batch_id", LongType())])
+    versions = read_if_written(spark, f"{state_dir}/table", versioned)
+    if versions is None:  # no batch had any rows yet
+        versions = spark.createDataFrame([], versioned)
+    versions = versions.where(F.col("batch_id") > upto)
     if upto >= 0:
         snap = spark.read.parquet(f"{state_dir}/snapshots/upto={upto}").withColumn(
             "batch_id", F.lit(upto).cast("long")
@@ -103,15 +101,6 @@ def current_versions(spark: SparkSession, state_dir: str,
     return current, upto, newest
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        df = spark.read.parquet(path)
-        df.schema
-        return df
-    except Exception:
-        return None
-
-
 def append_stream(stream: DataFrame, state_dir: str, name: str) -> str:
     """Run an append-mode stream into a Parquet file sink (exactly once via its commit log)."""
     table = f"{state_dir}/table"
@@ -126,25 +115,17 @@ def append_stream(stream: DataFrame, state_dir: str, name: str) -> str:
     return table
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
-
-
 # Jobs -----------------------------------------------------------------------
 
 
-def clean_feed(spark: SparkSession, feed_dir: str, state_dir: str, files_per_batch: int | None = 1) -> DataFrame:
+def clean_feed(spark: SparkSession, feed_dir: str, state_dir: str, files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
     """Append each distinct message once to the clean feed table; return the table."""
     stream = unique_messages(read_feed_stream(spark, feed_dir, files_per_batch=files_per_batch))
     table = append_stream(stream, state_dir, "updates_dedup")
     return spark.read.parquet(table)
 
 
-def flight_status(spark: SparkSession, feed_dir: str, state_dir: str, files_per_batch: int | None = 1,
+def flight_status(spark: SparkSession, feed_dir: str, state_dir: str, files_per_batch: int | None = FILES_PER_BATCH,
                   snapshot_every: int = 50) -> DataFrame:
     """Upsert the current status of every flight; return the status table."""
     stream = flight_state(unique_messages(read_feed_stream(spark, feed_dir, files_per_batch=files_per_batch)))
@@ -152,7 +133,7 @@ def flight_status(spark: SparkSession, feed_dir: str, state_dir: str, files_per_
                            snapshot_every).select(*STATUS_COLUMNS)
 
 
-def late_updates(spark: SparkSession, feed_dir: str, state_dir: str, files_per_batch: int | None = 1,
+def late_updates(spark: SparkSession, feed_dir: str, state_dir: str, files_per_batch: int | None = FILES_PER_BATCH,
                  snapshot_every: int = 50) -> DataFrame:
     """Upsert message and lateness counts per (origin, flight date); return the table."""
     stream = late_update_counts(unique_messages(read_feed_stream(spark, feed_dir, files_per_batch=files_per_batch)))
@@ -177,15 +158,16 @@ def _closed_then_open(spark: SparkSession, feed_dir: str, state_dir: str, name:
     stream = aggregate(unique_messages(read_feed_stream(spark, feed_dir, files_per_batch=files_per_batch)))
     emitted = spark.read.parquet(append_stream(stream, state_dir, name))
     last_end = emitted.agg(F.max(end_col)).first()[0]
-    messages = unique_messages(read_feed(spark, feed_dir))
+    feed = read_feed(spark, feed_dir)
     if last_end is None:
-        return emitted.unionByName(aggregate(messages))
+        return emitted.unionByName(aggregate(unique_messages(feed)))
     end_mark = F.lit(last_end.isoformat(sep=" ")).cast("timestamp_ntz")
     lookback = 1
     while True:
         cutoff = end_mark - F.expr(f"INTERVAL {reach}") * lookback
         still_open = (
-            aggregate(messages.where(F.col("event_time") >= cutoff))
+            # Replays are identical, so old messages can go before the rest is deduplicated.
+            aggregate(unique_messages(feed.where(F.col("event_time") >= cutoff)))
             .where(F.col(end_col) > end_mark)
             .join(emitted.select(*keys), keys, "left_anti")
         )
@@ -198,7 +180,7 @@ def _closed_then_open(spark: SparkSession, feed_dir: str, state_dir: str, name:
 
 
 def live_departure_windows(spark: SparkSession, feed_dir: str, state_dir: str,
-                           files_per_batch: int | None = 1) -> DataFrame:
+                           files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
     """Hourly departures per origin; each window emitted once final."""
     return _closed_then_open(spark, feed_dir, state_dir, "live_departure_delay_windows", departure_windows,
                              ["origin", "window_start"], "window_end", "window_start", "1 hour",
@@ -206,7 +188,7 @@ def live_departure_windows(spark: SparkSession, feed_dir: str, state_dir: str,
 
 
 def cancellation_alerts(spark: SparkSession, feed_dir: str, state_dir: str,
-                        files_per_batch: int | None = 1) -> DataFrame:
+                        files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
     """Alerts for origins with 3+ flights cancelled in a sliding 3-hour window."""
     return _closed_then_open(spark, feed_dir, state_dir, "cancellation_alerts", cancellation_windows,
                              ["origin", "window_start"], "window_end", "window_start", "3 hours",
@@ -214,7 +196,7 @@ def cancellation_alerts(spark: SparkSession, feed_dir: str, state_dir: str,
 
 
 def aircraft_sessions(spark: SparkSession, feed_dir: str, state_dir: str,
-                      files_per_batch: int | None = 1) -> DataFrame:
+                      files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
     """Activity sessions of each aircraft, separated by three quiet hours."""
     sessions = _closed_then_open(spark, feed_dir, state_dir, "aircraft_activity_sessions", activity_sessions,
                                  ["tail_num", "session_start"], "session_end", "session_start", "1 day",

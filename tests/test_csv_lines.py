@@ -144,3 +144,11 @@ def test_written_parse_splits_into_flights_and_quarantine(spark, mid_dir):
     quarantine = read_quarantine(spark, path)
     assert flights.count() + quarantine.count() == lines.where("regexp_replace(line, '\\r$', '') <> ''").count() - (
         lines.where("line_no = 1").count() - quarantine.where("line_no = 1").count())
+
+
+def test_only_one_trailing_carriage_return_is_dropped(spark):
+    line = ",".join(["1"] * len(FLIGHT_FIELDS))  # a made-up line
+    rows = [("a", 1, FLIGHT_HEADER), ("a", 2, line + "\r"), ("a", 3, line + "\r\r")]
+    parsed = parse_flight_lines(spark.createDataFrame(rows, "file_name string, line_no long, line string"))
+    assert [r.line_no for r in valid_flights(parsed).collect()] == [2]
+    assert [(r.line_no, r.reason) for r in quarantined_lines(parsed).collect()] == [(3, "bad_integer")]

@@ -25,8 +25,9 @@ def test_clean_and_quarantined_messages_partition_the_feed(spark, sample_dir):
     feed = read_feed(spark, sample_dir)
     carriers = spark.read.parquet(os.path.join(sample_dir, "carriers.parquet"))
     airports = spark.read.parquet(os.path.join(sample_dir, "airports.parquet"))
-    bad = feed_violations(feed, carriers, airports).select("update_id").distinct()
-    clean = clean_messages(feed, carriers, airports)
+    violations = feed_violations(feed, carriers, airports)
+    bad = violations.select("update_id").distinct()
+    clean = clean_messages(feed, violations)
     distinct = feed.select("update_id").distinct().count()
     assert clean.count() + bad.count() == distinct
     assert clean.join(bad, "update_id").count() == 0

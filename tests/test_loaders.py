@@ -6,9 +6,11 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from tarmac.schema import FLIGHT_COLUMNS
 from tarmac.sources import load_airports, load_carriers, load_flights_csv_files
+from tarmac.sources.tables import write_table
 
 
 def _write(folder, name, text):
@@ -68,3 +70,24 @@ def test_sql_over_registered_views(spark, sample_dir):
         "JOIN airports a ON a.iata = f.origin GROUP BY c.Description"
     ).collect()
     assert got and all(r.n > 0 for r in got)
+
+
+def test_codes_and_quotes_from_csv(spark):
+    folder = tempfile.mkdtemp(prefix="csv-")
+    carriers = _write(folder, "carriers.csv", "Code,Description,Fleet\n007,Spy Air,012\n")
+    assert tuple(load_carriers(spark, carriers).first()) == ("007", "Spy Air", "012")
+    airports = _write(folder, "airports.csv", "iata,airport,city,lat\n012,Field,Town,1.50\n")
+    assert tuple(load_airports(spark, airports).first()) == ("012", "Field", "Town", 1.5)
+    flights = tempfile.mkdtemp(prefix="csv-")
+    _write(flights, "a.csv", ",".join(FLIGHT_COLUMNS) + "\n" + _row(TailNum='"a""b"') + "\n")
+    assert load_flights_csv_files(spark, flights).first().TailNum == 'a"b'
+
+
+def test_partitioned_write_of_odd_tables(spark, sample_dir, tmp_path):
+    flights = spark.read.parquet(os.path.join(sample_dir, "flights.parquet"))
+    for name, rows in {"none": flights.limit(0), "no month": flights.withColumn("Month", F.lit(None).cast("int"))}.items():
+        back = write_table(rows, str(tmp_path / name), ["Year", "Month"])
+        assert back.dtypes == flights.dtypes and back.count() == rows.count()
+    write_table(flights.repartition(8), str(tmp_path / "all"), ["Year", "Month"])
+    months = flights.select("Year", "Month").distinct().count()
+    assert len(list((tmp_path / "all").rglob("*.parquet"))) == months
