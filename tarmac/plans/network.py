@@ -10,6 +10,8 @@ the current step.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,8 +32,7 @@ def _nodes(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("src").alias("id")).union(edges.select(F.col("dst").alias("id"))).distinct()
 
 
-def airport_pagerank(flights: DataFrame, damping: float = 0.85, tol: float = 1e-8,
-                     max_iter: int = 300, check_every: int = 3,
+def airport_pagerank(flights: DataFrame, damping: float = 0.85, tol: float = 1e-8, check_every: int = 3,
                      broadcast_limit: int = 2_000_000) -> DataFrame:
     """Weighted PageRank of airports; dangling airports spread their rank evenly.
 
@@ -77,7 +78,7 @@ def airport_pagerank(flights: DataFrame, damping: float = 0.85, tol: float = 1e-
         )
 
     ranks = nodes.select("id", F.lit(1.0 / n).alias("x"))
-    for i in range(1, max_iter + 1):
+    for i in count(1):  # each step shrinks the error by the damping factor
         new = step(ranks)
         if i % check_every == 0:
             new = new.checkpoint()
@@ -95,7 +96,7 @@ def airport_pagerank(flights: DataFrame, damping: float = 0.85, tol: float = 1e-
     return ranks.select(F.col("id").alias("airport"), (F.col("x") / F.lit(total)).alias("rank"))
 
 
-def route_components(flights: DataFrame, max_iter: int = 1000) -> DataFrame:
+def route_components(flights: DataFrame) -> DataFrame:
     """Connected components of the undirected route network.
 
     Label propagation: every airport starts with its own code and repeatedly
@@ -109,7 +110,7 @@ def route_components(flights: DataFrame, max_iter: int = 1000) -> DataFrame:
     edges = directed.union(directed.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
     edges = edges.checkpoint()
     labels = _nodes(edges).select("id", F.col("id").alias("label")).checkpoint()
-    for _ in range(max_iter):
+    while True:
         offered = edges.join(labels, edges["src"] == labels["id"]).groupBy("dst").agg(
             F.min("label").alias("offer")
         )
@@ -127,7 +128,7 @@ def route_components(flights: DataFrame, max_iter: int = 1000) -> DataFrame:
     )
 
 
-def min_hops_from_origin(flights: DataFrame, source: str = "LAS", max_iter: int = 1000) -> DataFrame:
+def min_hops_from_origin(flights: DataFrame, source: str = "LAS") -> DataFrame:
     """Fewest flown legs from ``source`` to every reachable airport (breadth-first search).
 
     Each round joins the current frontier with the edge list and keeps
@@ -138,7 +139,7 @@ def min_hops_from_origin(flights: DataFrame, source: str = "LAS", max_iter: int
     edges = route_edges(flights, flown_only=True).select("src", "dst").checkpoint()
     visited = spark.createDataFrame([(source, 0)], "airport string, hops int")
     frontier = visited
-    for step in range(1, max_iter + 1):
+    for step in count(1):
         reached = (
             edges.join(frontier, edges["src"] == frontier["airport"])
             .select(F.col("dst").alias("airport")).distinct()

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from tarmac.plans.network import airport_pagerank
+from tarmac.plans.network import airport_pagerank, min_hops_from_origin, route_components
 
 
 def exact_pagerank(rows, damping=0.85):
@@ -53,3 +53,13 @@ def test_pagerank_with_dangling_node(spark):
     got = {r.airport: r.rank for r in airport_pagerank(df).collect()}
     for k, v in want.items():
         assert abs(got[k] - v) <= 1e-6 * v
+
+
+def test_long_chain_of_airports(spark):
+    # Made-up network: airports in a row, each with flights to the next one only.
+    names = [f"A{i:02d}" for i in range(15)]
+    flights = spark.createDataFrame([(a, b, 0) for a, b in zip(names, names[1:])], "Origin string, Dest string, Cancelled int")
+    assert {(r.airport, r.component, r.component_size) for r in route_components(flights).collect()} == {
+        (name, "A00", 15) for name in names}
+    assert {r.airport: r.hops for r in min_hops_from_origin(flights, "A00").collect()} == {
+        name: i for i, name in enumerate(names)}
