@@ -29,6 +29,7 @@ from tarmac.sources.flight_tables import load_flights_from_lines, write_partitio
 from tarmac.sources.incremental import load_new_files
 from tarmac.sources.tables import table_path, write_table
 from tarmac.streaming import merge as mrg
+from tarmac.streaming import reconcile as rec
 from tarmac.streaming import runs
 from tarmac.streaming.feed import read_feed
 from tarmac.sources.tables import read_table
@@ -401,6 +402,16 @@ def update_feed_quality(spark: SparkSession, folder: str) -> DataFrame:
     return quarantine
 
 
+def feed_record_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Compare the feed's current flight status with the flight record, per carrier and month.
+
+    The flights that differ are written with both versions.
+    """
+    compared = rec.compared_flights(_flights(spark, folder), flight_status_latest(spark, folder)).checkpoint()
+    write_table(rec.differing_flights(compared), _output(spark, "feed_record_differences", folder))
+    return rec.reconciliation(compared)
+
+
 def incremental_csv_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load delivered CSV files not loaded before into the typed flight table."""
     lines = read_table(spark, folder, "ontime_csv")
