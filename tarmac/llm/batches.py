@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 # Bytes of text worked on at a time.  A longer single text forms its own piece.
-PIECE_BYTES = 4 << 20
+PIECE_BYTES = 2 << 20
 
 
 def pieces(batches: Iterable[pa.RecordBatch], column: str = "text",
@@ -24,6 +24,8 @@ def pieces(batches: Iterable[pa.RecordBatch], column: str = "text",
             end = min(max(end, start + 1), batch.num_rows)
             yield batch.slice(start, end - start)
             start = end
+        del batch
+        pa.default_memory_pool().release_unused()  # workers live on and share an executor's memory
 
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -30,7 +30,7 @@ from tarmac.sources import read_table
 SPLIT = r""" ?\p{L}+| ?\p{N}+|'(?:s|t|re|ve|m|ll|d)| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_50k.tiktoken"
 # Parts whose ids a worker remembers; at more it starts afresh.
-REMEMBERED = 300_000
+REMEMBERED = 150_000
 # Parts of at most so many bytes are merged side by side, so many at a time.
 SHORT = (8, 16, 32)
 TOGETHER = 50_000
@@ -211,26 +211,46 @@ def read_vocabulary(path: str) -> bytes:
         return file.read()
 
 
-def encode(docs: DataFrame, path: str | None = None) -> DataFrame:
+def token_lists(bpe: ByteBpe, texts: pa.Array) -> pa.ListArray:
+    """The ids of every text."""
+    ids = bpe.encode(texts.to_pylist())
+    offsets = np.concatenate([[0], np.cumsum([len(x) // 4 for x in ids])])
+    values = pa.Array.from_buffers(pa.int32(), int(offsets[-1]), [None, pa.py_buffer(b"".join(ids))])
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
+
+
+def decoded_texts(bpe: ByteBpe, lists: pa.ListArray) -> pa.Array:
+    """The bytes that every list of ids stands for; none for a null list."""
+    counts = np.asarray(lists.value_lengths().fill_null(0))
+    ids = np.asarray(lists.flatten())
+    sizes = np.concatenate([[0], np.cumsum(bpe.lengths[ids])])
+    offsets = sizes[np.concatenate([[0], np.cumsum(counts)])]
+    return pa.Array.from_buffers(
+        pa.large_binary(), len(lists),
+        [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(bpe.decode(ids))]).cast(pa.binary())
+
+
+def encode(docs: DataFrame, path: str | None = None, decoded: bool = False) -> DataFrame:
     """``doc_id`` and ``token_ids`` of every whole text of ``docs`` (``doc_id``, ``text``).
 
-    Special tokens are ordinary text.  Null and empty texts have no tokens.
-    Rows that repeat stay as they are; an empty table gives an empty result.
-    Other columns are ignored.  The vocabulary is read where the job is defined.
+    With ``decoded`` there is a third column, the bytes that the ids stand for,
+    to check them by.  Special tokens are ordinary text.  Null and empty texts
+    have no tokens.  Rows that repeat stay as they are; an empty table gives an
+    empty result.  Other columns are ignored.  The vocabulary is read where the
+    job is defined.
     """
     vocabulary = read_vocabulary(path or vocabulary_path())
+    names = ["doc_id", "token_ids", "decoded"][:2 + decoded]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = codec(vocabulary)
         for batch in pieces(batches):
-            ids = bpe.encode(batch.column("text").to_pylist())
-            offsets = np.concatenate([[0], np.cumsum([len(x) // 4 for x in ids])])
-            values = pa.Array.from_buffers(pa.int32(), int(offsets[-1]), [None, pa.py_buffer(b"".join(ids))])
-            lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists], ["doc_id", "token_ids"])
+            lists = token_lists(bpe, batch.column("text"))
+            columns = [batch.column("doc_id"), lists, *([decoded_texts(bpe, lists)] if decoded else [])]
+            yield pa.RecordBatch.from_arrays(columns, names)
 
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return texts.mapInArrow(run, "doc_id bigint, token_ids array<int>")
+    return texts.mapInArrow(run, "doc_id bigint, token_ids array<int>" + ", decoded binary" * decoded)
 
 
 def decode(encoded: DataFrame, path: str | None = None) -> DataFrame:
@@ -242,16 +262,8 @@ def decode(encoded: DataFrame, path: str | None = None) -> DataFrame:
         for whole in batches:
             for start in range(0, whole.num_rows, 1000):
                 batch = whole.slice(start, 1000)
-                lists = batch.column("token_ids")
-                counts = np.asarray(lists.value_lengths().fill_null(0))
-                ids = np.asarray(lists.flatten())
-                sizes = np.concatenate([[0], np.cumsum(bpe.lengths[ids])])
-                offsets = sizes[np.concatenate([[0], np.cumsum(counts)])]
-                data = pa.Array.from_buffers(
-                    pa.large_binary(), batch.num_rows,
-                    [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(bpe.decode(ids))])
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id"), lists, data.cast(pa.binary())], ["doc_id", "token_ids", "decoded"])
+                    [*batch.columns, decoded_texts(bpe, batch.column("token_ids"))], ["doc_id", "token_ids", "decoded"])
 
     return encoded.select("doc_id", "token_ids").mapInArrow(
         run, "doc_id bigint, token_ids array<int>, decoded binary")
@@ -263,7 +275,7 @@ def round_trip(docs: DataFrame, path: str | None = None) -> DataFrame:
     ``doc_id``, ``n_tokens``, ``ids_sha256`` (of the decimal ids joined by a
     space) and ``decoded_sha256``, both in lowercase hexadecimal.
     """
-    return decode(encode(docs, path), path).select(
+    return encode(docs, path, decoded=True).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),

@@ -34,6 +34,8 @@ def test_ids_match_the_library(spark):
     library = reference()
     got = {r.doc_id: r.token_ids for r in byte_bpe.encode(docs).collect()}
     assert got == {i: library.encode_ordinary(text or "") for i, text in enumerate(TEXTS)}
+    back = {r.doc_id: bytes(r.decoded) for r in byte_bpe.decode(byte_bpe.encode(docs)).collect()}
+    assert back == {i: (text or "").encode() for i, text in enumerate(TEXTS)}
 
 
 def test_digests_and_round_trip(spark):
