@@ -276,6 +276,10 @@ def late_aircraft_chains(spark: SparkSession, folder: str) -> DataFrame:
     return acf.late_aircraft_chains(_flights(spark, folder))
 
 
+def delay_sources(spark: SparkSession, folder: str) -> DataFrame:
+    return acf.delay_sources(_flights(spark, folder))
+
+
 def hub_connections(spark: SparkSession, folder: str) -> DataFrame:
     return acf.hub_connections(_flights(spark, folder))
 
@@ -461,6 +465,14 @@ def traffic_report_run(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def flight_history_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Build and write the reporting flight history from the CSV deliveries and the status feed."""
+    from tarmac.report import flight_history
+
+    return flight_history(spark, read_table(spark, folder, "ontime_csv"), read_feed(spark, folder),
+                          _carriers(spark, folder), _airports(spark, folder), _output(spark, "flight_history", folder))
+
+
 def airport_delay_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per-airport delay profile: by hour, by month, and delay-cause shares."""
     return mdl.airport_delay_profiles(_flights(spark, folder))

@@ -16,9 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tarmac.plans import classic as ref
+from tarmac.plans.quality import enriched_flights, flights_dedup
 from tarmac.sources import load_airports, load_carriers, register
-from tarmac.sources.flight_tables import load_flights_from_lines
+from tarmac.schema import FLIGHT_COLUMNS
+from tarmac.sources.flight_tables import load_flights_from_lines, write_partitioned_flights
 from tarmac.sources.tables import write_table
+from tarmac.streaming.merge import apply_updates_to_flights
 
 REPORT_SCHEMA = StructType(
     [StructField("analytic", StringType()), StructField("rows", LongType()), StructField("path", StringType())]
@@ -57,3 +60,19 @@ def traffic_report(spark: SparkSession, lines: DataFrame, carriers_path: str, ai
         written = write_table(build(), path)
         summary.append((name, written.count(), path))
     return spark.createDataFrame(summary, REPORT_SCHEMA)
+
+
+def flight_history(spark: SparkSession, lines: DataFrame, feed: DataFrame, carriers: DataFrame,
+                   airports: DataFrame, out_dir: str) -> DataFrame:
+    """Build the reporting history from all deliveries and the status feed; return it read back.
+
+    Raw CSV ``lines`` are parsed (bad lines are quarantined beside the parse),
+    the feed's latest flight states are merged in, repeated rows count once, and
+    carrier and airport names are added.  The history is written by year and
+    month.  Files delivered again and replayed messages change nothing, and as
+    every step overwrites its own output, neither does a second run.
+    """
+    out = out_dir.rstrip("/")
+    delivered = load_flights_from_lines(spark, lines, f"{out}/parsed").select(*FLIGHT_COLUMNS)
+    merged = flights_dedup(apply_updates_to_flights(delivered, feed))
+    return write_partitioned_flights(enriched_flights(merged, carriers, airports), f"{out}/history")
