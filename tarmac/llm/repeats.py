@@ -271,18 +271,19 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     work_root(spark)
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"),
-                       F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    known = docs.select("doc_id", F.octet_length("text").cast("bigint").alias("n_bytes"),
+    # Both joins with the texts take the same exchange; Spark sees that only if the id has a name of its own.
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("id"),
+                        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    known = texts.select(F.col("id").alias("doc_id"), F.octet_length("text").cast("bigint").alias("n_bytes"),
                         F.xxhash64("text").alias("ident"), F.sha2("text", 256).alias("digest")).checkpoint()
     firsts = known.where("doc_id is not null").groupBy("digest").agg(
         F.min("doc_id").alias("first_id"), F.first("ident").alias("ident"))
-    idents = docs.where("doc_id is not null").select(F.xxhash64("text").alias("ident"), "text")
+    idents = texts.where("id is not null").select(F.xxhash64("text").alias("ident"), "text")
     shared = (shared_anchors(idents, buckets).groupBy("ident").agg(F.collect_list("codes").alias("codes"))
-              .join(firsts, "ident").select(F.col("first_id").alias("doc_id"), "codes"))
-    windows = (repeated_windows(docs.join(shared, "doc_id"), buckets)
-               .groupBy("doc_id").agg(F.collect_list("windows").alias("windows")))
-    found = cut_out(docs.join(windows, "doc_id")).dropDuplicates(["doc_id"])
+              .join(firsts, "ident").select(F.col("first_id").alias("id"), "codes"))
+    windows = (repeated_windows(texts.join(shared, "id").withColumnRenamed("id", "doc_id"), buckets)
+               .groupBy(F.col("doc_id").alias("id")).agg(F.collect_list("windows").alias("windows")))
+    found = cut_out(texts.join(windows, "id").withColumnRenamed("id", "doc_id")).dropDuplicates(["doc_id"])
     is_copy = (F.col("doc_id") > F.col("first_id")) & (F.col("n_bytes") >= PASSAGE)
     nothing = F.sha2(F.lit(""), 256)
     return (
