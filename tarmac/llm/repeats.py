@@ -38,6 +38,8 @@ PERIOD, COVER = 7, (1, 2, 4)
 STEP = np.array([[next(d for d in range(PERIOD) if (a + d) % PERIOD in COVER and (b + d) % PERIOD in COVER)
                   for b in range(PERIOD)] for a in range(PERIOD)])
 BLOCKS = 8
+# A task sorts the text of its share of the anchors in so many parts, one after the other.
+PARTS = 4
 BATCH_BYTES = 2 << 20
 PLACE_BITS = np.uint64(28)
 
@@ -174,7 +176,7 @@ def repeated_windows(texts: DataFrame, buckets: int) -> DataFrame:
             wanted = mixed(np.concatenate(known)) + np.repeat(np.arange(len(known)), [len(k) for k in known]).astype(np.uint64)
             found = np.isin(mixed(codes(hashes, buckets)) + text.astype(np.uint64), wanted)
             text, start, count, hashes = text[found], start[found], count[found], hashes[found]
-            bucket = (hashes % np.uint64(buckets)).astype(np.int32)
+            bucket = (hashes % np.uint64(PARTS * buckets)).astype(np.int32)
             order = np.argsort(bucket, kind="stable")
             ids, rows = batch.column("doc_id").to_numpy(), []
             for at, number in zip(*runs(bucket[order]), strict=True):
