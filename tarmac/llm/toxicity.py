@@ -144,5 +144,7 @@ def severity_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     labels = read_table(spark, folder, "labels").where("toxic is not null").select(
         "doc_id", F.when(F.col("toxic") == 0, 0).when(F.col("quality") == 0, 2).otherwise(1).alias("grade"))
     share = min(1.0, FIT_DOCUMENTS / max(1, labels.count()))
-    drawn = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)) + 1)
-    return grade(docs, fit(docs.select("doc_id", "text").join(drawn, "doc_id").select("text", "grade")))
+    # Both sides are drawn by the same hash, so the join moves the drawn texts only.
+    drawn = F.pmod(F.xxhash64(F.col("doc_id").cast("bigint")), F.lit(1 << 20)) < int(share * (1 << 20)) + 1
+    labelled = docs.where(drawn).select("doc_id", "text").join(labels.where(drawn), "doc_id")
+    return grade(docs, fit(labelled.select("text", "grade")))
