@@ -203,7 +203,7 @@ def fit(labelled: DataFrame, path: str | None = None) -> tuple[list[str], np.nda
 
 
 def classifier(model: tuple[list[str], np.ndarray, np.ndarray], path: str | None = None):
-    """A function from Arrow batches to (batch, languages, scores), for use inside tasks.
+    """A function from Arrow batches to (batch, languages, scores, has letters), for use inside tasks.
 
     The score is the language's probability given the text, if it is one of the
     model's.  A null text, one without letters, and any text under a model
@@ -212,7 +212,7 @@ def classifier(model: tuple[list[str], np.ndarray, np.ndarray], path: str | None
     languages, chances, shares = model
     codes = known_pieces(path or vocabulary_path())
 
-    def classify(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.Array, pa.Array]]:
+    def classify(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.Array, pa.Array, pa.Array]]:
         find, names = Pieces(codes), pa.array([*languages, UNKNOWN])
         for batch in pieces(batches, max_bytes=4 * BATCH_BYTES // max(4, len(languages))):
             raw, offsets = flat_bytes(pc.utf8_lower(batch.column("text")))
@@ -227,16 +227,16 @@ def classifier(model: tuple[list[str], np.ndarray, np.ndarray], path: str | None
                     logs[own] = np.log(sums[size][own])
                 full = counts > 0
                 likely[full] += np.add.reduceat(logs[which], (np.cumsum(counts) - counts)[full])
-            speaks = (counts > 0) & bool(languages)
+            speaks = counts > 0
             plain = np.concatenate([[0], np.cumsum((raw >= 97) & (raw <= 122))])[offsets]
             for i in np.flatnonzero(speaks & (np.diff(plain) == 0)):  # are there letters beyond ASCII?
                 speaks[i] = any(map(str.isalpha, batch.column("text")[i].as_py()))
             best = np.full(batch.num_rows, len(languages))
             score = np.zeros(batch.num_rows)
-            if speaks.any():
+            if speaks.any() and languages:
                 best[speaks] = likely[speaks].argmax(axis=1)
                 score[speaks] = 1 / np.exp(likely - likely.max(axis=1, keepdims=True)).sum(axis=1)[speaks]
-            yield batch, names.take(pa.array(best)), pa.array(score)
+            yield batch, names.take(pa.array(best)), pa.array(score), pa.array(speaks)
 
     return classify
 
@@ -250,7 +250,7 @@ def predict(docs: DataFrame, model: tuple[list[str], np.ndarray, np.ndarray], pa
     classify = classifier(model, path)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, languages, scores in classify(batches):
+        for batch, languages, scores, _ in classify(batches):
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), languages, scores], ["doc_id", "lang_pred", "score"])
 
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
@@ -273,12 +273,15 @@ def fit_documents(docs: DataFrame, size: int = FIT_DOCUMENTS) -> tuple[list[str]
 
 
 def documents_in_a_language(docs: DataFrame) -> DataFrame:
-    """``docs`` without those whose text is in no language: null, or without letters."""
+    """``docs`` without those whose text is in no language: null, or without letters.
+
+    A text with letters stays, also if there was no label to learn a language from.
+    """
     classify = classifier(fit_documents(docs))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, languages, _ in classify(batches):
-            yield batch.filter(pc.not_equal(languages, UNKNOWN))
+        for batch, _, _, speaks in classify(batches):
+            yield batch.filter(speaks)
 
     return docs.mapInArrow(run, docs.schema)
 

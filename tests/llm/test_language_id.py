@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import zlib
 
 import numpy as np
 import pytest
@@ -69,4 +70,12 @@ def test_nothing_to_learn_from(spark):
     assert lid.predict(empty, model).collect() == []
     docs = spark.createDataFrame([(1, "the house", None)], "doc_id long, text string, lang string")
     assert [tuple(r) for r in lid.predict(docs, model).collect()] == [(1, "und", 0.0)]
-    assert lid.documents_in_a_language(docs).collect() == []
+
+
+def test_clean_texts_stay_without_labels(spark):
+    rows = [(1, "the house", None), (2, None, None), (3, "123 !?", None), (4, "", None), (5, "日本語", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in lid.documents_in_a_language(docs).collect()) == [1, 5]
+    held = next(i for i in range(100) if zlib.crc32(str(i).encode()) % 4 == 2)  # the only label is held out
+    docs = spark.createDataFrame([(held, "the house", "en"), (held + 1, "a garden", None)], docs.schema)
+    assert lid.documents_in_a_language(docs).count() == 2
