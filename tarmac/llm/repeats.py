@@ -7,11 +7,15 @@ their first 50 bytes tell them apart.  No task sees all text:
 * Every 50-byte window has one anchor, the string of 24 bytes in it with the
   smallest hash, so equal windows have equal anchors.  Only windows whose
   anchor is found in different texts go on.
-* They are dealt out by anchor.  A task holds the text around its anchors and
-  sorts the suffixes that start there, one block of first letters at a time.
+* They are dealt out by anchor, those of a very common anchor by their own text.
+  Equal text goes out once from each batch, for its smallest id.  A task holds
+  the text around its anchors and sorts the suffixes that start there, one block
+  of first letters at a time.
 * Suffixes that agree in their first bytes are told apart by ranks computed
   beforehand for a difference cover of all places: whatever two places are
   compared, a few bytes further on both are in the cover.
+* Each window is reported to the text of smallest id that has it.  In any other
+  text it repeats, so nothing has to be sent to all texts that share a passage.
 
 Exact copies of a text take part once.
 """
@@ -40,6 +44,9 @@ STEP = np.array([[next(d for d in range(PERIOD) if (a + d) % PERIOD in COVER and
 BLOCKS = 8
 # A task sorts the text of its share of the anchors in so many parts, one after the other.
 PARTS = 4
+# An anchor that occurs more often has its windows dealt out one by one.
+COMMON = 20_000
+COMMON_FLAG = np.uint64(1 << 31)
 BATCH_BYTES = 2 << 20
 PLACE_BITS = np.uint64(28)
 
@@ -70,7 +77,7 @@ def anchors(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def codes(hashes: np.ndarray, buckets: int) -> np.ndarray:
-    """An anchor's upper half and bucket in one number."""
+    """An anchor's upper half and bucket in one number; the bit of COMMON_FLAG stays free."""
     return (hashes >> np.uint64(32) << np.uint64(32)) | (hashes % np.uint64(buckets))
 
 
@@ -85,7 +92,10 @@ def unpack(group: pa.RecordBatch, column: str, kind: str) -> np.ndarray:
 
 
 def shared_anchors(texts: DataFrame, buckets: int) -> DataFrame:
-    """For each of ``texts`` (``ident``, ``text``) the anchors that another one has too: ``ident`` and ``codes``."""
+    """For each of ``texts`` (``ident``, ``text``) the anchors that another one has too: ``ident`` and ``codes``.
+
+    The codes of common anchors carry COMMON_FLAG.
+    """
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, max_bytes=BATCH_BYTES):
@@ -114,10 +124,11 @@ def shared_anchors(texts: DataFrame, buckets: int) -> DataFrame:
             starts, counts = runs(upper)
             several = np.minimum.reduceat(ident, starts) != np.maximum.reduceat(ident, starts)
             found = np.repeat(several, counts)
-            upper, ident = upper[found], ident[found]
+            common = np.repeat(counts > COMMON, counts)[found]
+            upper, ident = upper[found].astype(np.uint64), ident[found]
+            own = (upper << np.uint64(32)) | np.uint64(group.column("bucket")[0].as_py()) | (common * COMMON_FLAG)
             order = np.argsort(ident, kind="stable")
-            upper, ident = upper[order].astype(np.uint64), ident[order]
-            own = (upper << np.uint64(32)) | np.uint64(group.column("bucket")[0].as_py())
+            own, ident = own[order], ident[order]
             starts, counts = runs(ident)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ident[starts]), pa.array([own[a:a + n].tobytes() for a, n in zip(starts, counts, strict=True)],
@@ -162,8 +173,20 @@ def same_windows(text: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return found
 
 
-def repeated_windows(texts: DataFrame, buckets: int) -> DataFrame:
-    """Windows of ``texts`` (``doc_id``, ``text``, ``codes``) that also start in a text of smaller id.
+def shared_runs(batch: pa.RecordBatch, raw: np.ndarray, offsets: np.ndarray, buckets: int) -> tuple[np.ndarray, ...]:
+    """The :func:`anchors` that are among the ``codes`` of their text, and which of them are common."""
+    text, start, count, hashes = anchors(raw, offsets)
+    known = [np.frombuffer(b"".join(own), np.uint64) for own in batch.column("codes").to_pylist()]
+    every = np.concatenate(known)
+    wanted = mixed(every & ~COMMON_FLAG) + np.repeat(np.arange(len(known)), [len(k) for k in known]).astype(np.uint64)
+    own = mixed(codes(hashes, buckets)) + text.astype(np.uint64)
+    found = np.isin(own, wanted)
+    common = np.isin(own[found], wanted[(every & COMMON_FLAG) > 0])
+    return text[found], start[found], count[found], hashes[found], common
+
+
+def first_windows(texts: DataFrame, buckets: int) -> DataFrame:
+    """Windows of ``texts`` (``doc_id``, ``text``, ``codes``) with a shared anchor that start in no text of smaller id.
 
     Returns ``doc_id`` and ``windows``: pairs of first place and number, packed.
     """
@@ -171,14 +194,23 @@ def repeated_windows(texts: DataFrame, buckets: int) -> DataFrame:
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, max_bytes=BATCH_BYTES):
             raw, offsets = flat_bytes(batch.column("text"))
-            text, start, count, hashes = anchors(raw, offsets)
-            known = [np.frombuffer(b"".join(own), np.uint64) for own in batch.column("codes").to_pylist()]
-            wanted = mixed(np.concatenate(known)) + np.repeat(np.arange(len(known)), [len(k) for k in known]).astype(np.uint64)
-            found = np.isin(mixed(codes(hashes, buckets)) + text.astype(np.uint64), wanted)
-            text, start, count, hashes = text[found], start[found], count[found], hashes[found]
+            text, start, count, hashes, common = shared_runs(batch, raw, offsets, buckets)
+            if common.any():
+                each = np.where(common, count, 1)
+                of = np.repeat(np.arange(len(each)), each)
+                start = start[of] + np.arange(len(of)) - np.repeat(np.cumsum(each) - each, each)
+                text, count, hashes, common = text[of], np.where(common, 1, count)[of], hashes[of], common[of]
+                hashes[common] = span_hashes(raw, start[common], start[common] + PASSAGE)
+            # Equal text around an anchor stays with the smallest id of the batch.
+            ids = batch.column("doc_id").to_numpy()
+            same = np.unique(span_hashes(raw, start, start + count + PASSAGE - 1), return_inverse=True)[1]
+            least = np.full(len(same), np.iinfo(np.int64).max)
+            np.minimum.at(least, same, ids[text])
+            first = ids[text] == least[same]
+            text, start, count, hashes = text[first], start[first], count[first], hashes[first]
             bucket = (hashes % np.uint64(PARTS * buckets)).astype(np.int32)
             order = np.argsort(bucket, kind="stable")
-            ids, rows = batch.column("doc_id").to_numpy(), []
+            rows = []
             for at, number in zip(*runs(bucket[order]), strict=True):
                 own = order[at:at + number]
                 size = count[own] + PASSAGE - 1
@@ -209,11 +241,11 @@ def repeated_windows(texts: DataFrame, buckets: int) -> DataFrame:
             same = same_windows(np.concatenate([pool, np.zeros(PASSAGE + PERIOD, np.uint8)]), window)
             smallest = np.full(same.max() + 1, np.iinfo(np.int64).max)
             np.minimum.at(smallest, same, least[owner])
-            # Back to every text: its windows of which a smaller id has an equal one.
+            # Back to the texts: their windows of which no smaller id has an equal one.
             row = np.repeat(np.arange(len(ids)), counts)
             nth = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
-            repeated = smallest[same[begin[which[row]] + nth]] < ids[row]
-            row, place = row[repeated], (starts[row] + nth)[repeated]
+            own = smallest[same[begin[which[row]] + nth]] == ids[row]
+            row, place = row[own], (starts[row] + nth)[own]
             order = np.lexsort((place, ids[row]))
             doc, place = ids[row][order], place[order]
             at, number = runs(place - np.arange(len(place)) + (runs_of(doc) << 40))
@@ -234,20 +266,30 @@ def runs_of(values: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(starts)), counts)
 
 
-def cut_out(texts: DataFrame) -> DataFrame:
-    """``texts`` (``doc_id``, ``text``, ``windows``) as removed bytes, spans, and the digest of what is left."""
+def inside(starts: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
+    """Which of ``size`` places are in one of the runs."""
+    return np.cumsum(np.bincount(starts, minlength=size + 1) - np.bincount(starts + counts, minlength=size + 1))[:-1] > 0
+
+
+def cut_out(texts: DataFrame, buckets: int) -> DataFrame:
+    """``texts`` as removed bytes, spans, and the digest of what is left.
+
+    ``texts`` has ``doc_id``, ``text``, ``codes`` and ``windows``; a window with a
+    shared anchor that isn't in ``windows`` repeats a text of smaller id.
+    """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, max_bytes=BATCH_BYTES):
             raw, offsets = flat_bytes(batch.column("text"))
+            _, start, count, *_ = shared_runs(batch, raw, offsets, buckets)
+            first = [np.frombuffer(b"".join(own or []), np.int64).reshape(-1, 2) for own in batch.column("windows").to_pylist()]
+            place, number = np.concatenate(first).T
+            place = place + np.repeat(offsets[:-1], [len(own) for own in first])
+            repeated = np.cumsum(inside(start, count, len(raw)) & ~inside(place, number, len(raw)))
+            removed = repeated > np.concatenate([np.zeros(PASSAGE, np.int64), repeated])[:len(raw)]
             rows = []
-            for i, windows in enumerate(batch.column("windows").to_pylist()):
-                text = raw[offsets[i]:offsets[i + 1]]
-                start, number = np.frombuffer(b"".join(windows), np.int64).reshape(-1, 2).T
-                depth = np.zeros(len(text) + 1, np.int64)
-                np.add.at(depth, start, 1)
-                np.add.at(depth, start + number + PASSAGE - 1, -1)
-                gone = np.cumsum(depth[:-1]) > 0
+            for begin, end in zip(offsets[:-1], offsets[1:], strict=True):
+                text, gone = raw[begin:end], removed[begin:end]
                 spans = int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())
                 rows.append((int(gone.sum()), spans, hashlib.sha256(text[~gone].tobytes()).hexdigest()))
             yield pa.RecordBatch.from_arrays(
@@ -283,9 +325,11 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     idents = texts.where("id is not null").select(F.xxhash64("text").alias("ident"), "text")
     shared = (shared_anchors(idents, buckets).groupBy("ident").agg(F.collect_list("codes").alias("codes"))
               .join(firsts, "ident").select(F.col("first_id").alias("id"), "codes"))
-    windows = (repeated_windows(texts.join(shared, "id").withColumnRenamed("id", "doc_id"), buckets)
+    sharing = texts.join(shared, "id")
+    windows = (first_windows(sharing.withColumnRenamed("id", "doc_id"), buckets)
                .groupBy(F.col("doc_id").alias("id")).agg(F.collect_list("windows").alias("windows")))
-    found = cut_out(texts.join(windows, "id").withColumnRenamed("id", "doc_id")).dropDuplicates(["doc_id"])
+    found = (cut_out(sharing.join(windows, "id", "left").withColumnRenamed("id", "doc_id"), buckets)
+             .dropDuplicates(["doc_id"]))
     is_copy = (F.col("doc_id") > F.col("first_id")) & (F.col("n_bytes") >= PASSAGE)
     nothing = F.sha2(F.lit(""), 256)
     return (

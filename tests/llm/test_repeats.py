@@ -7,6 +7,8 @@ import random
 
 import numpy as np
 
+from tarmac.llm import repeats
+from tarmac.llm.batches import groups
 from tarmac.llm.repeats import PASSAGE, anchors, repeated_passages, same_windows
 
 SCHEMA = "doc_id long, text string, n_spans string"
@@ -55,6 +57,29 @@ def test_removed_bytes_match_brute_force(spark):
     assert result(repeated_passages(docs)) == brute_force(rows)
 
 
+def test_a_common_passage_is_no_single_tasks_work(spark, monkeypatch):
+    draw = random.Random(4)
+    piece = lambda n: "".join(draw.choices("abcdefgh ", k=n))
+    passage = piece(120)  # made up, in every text, with other text before and behind it
+    rows = [(i, piece(70) + passage + piece(70) + passage[:60] * (i % 3)) for i in range(400)]
+
+    def small_groups(batches, keys):
+        for group in groups(batches, keys):
+            if "around" in group.schema.names:
+                assert sum(map(len, group.column("around").to_pylist())) < 50 * len(rows) // 2
+            yield group
+
+    monkeypatch.setattr(repeats, "COMMON", 50, raising=False)
+    monkeypatch.setattr(repeats, "groups", small_groups)
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 32)
+    try:
+        docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(2)
+        assert result(repeated_passages(docs)) == brute_force(rows)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+
+
 def test_equal_windows_get_equal_numbers():
     draw = np.random.default_rng(1)
     text = draw.integers(97, 99, 4000).astype(np.uint8)
