@@ -106,9 +106,13 @@ def unpacked_set(packed: pa.Buffer) -> np.ndarray:
 class SignatureTree:
     """Sets in a tree of bitmaps; finds enough links between them to connect what is connected."""
 
-    def __init__(self, sets: list[np.ndarray], known: np.ndarray, percent: int = PERCENT):
-        """``known`` numbers the sets' components as far as they are known."""
-        self.sets, self.percent = sets, percent
+    def __init__(self, sets: list[np.ndarray], known: np.ndarray, percent: int = PERCENT,
+                 host: np.ndarray | None = None):
+        """``known`` numbers the sets' components as far as they are known.
+
+        With ``host``, only hosts and others are compared with each other.
+        """
+        self.sets, self.percent, self.host = sets, percent, host
         self.sizes = np.array([len(s) for s in sets])
         self.parent = list(range(len(sets)))
         _, first, which = np.unique(known, return_index=True, return_inverse=True)
@@ -200,12 +204,15 @@ class SignatureTree:
         shared += np.minimum(self.spare[a][:, None], self.spare[b])
         sizes = self.sizes[self.order]
         able = (100 + self.percent) * shared >= self.percent * (sizes[a][:, None] + sizes[b])
+        if self.host is not None:
+            host = self.host[self.order]
+            able &= host[a][:, None] != host[b]
         for i, j in np.argwhere(np.triu(able, 1) if x == y else able):
             self.compare(int(self.order[a][i]), int(self.order[b][j]))
 
 
-def connect(members: DataFrame, percent: int) -> DataFrame:
-    """Links (``a``, ``b``) among the sets that share ``bucket`` and ``part``."""
+def connect(members: DataFrame, percent: int, hosted: bool = False) -> DataFrame:
+    """Links (``a``, ``b``) among the sets that share ``bucket`` and ``part``; if ``hosted``, of a ``host`` and another."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in groups(batches, ["bucket", "part"]):
@@ -215,12 +222,13 @@ def connect(members: DataFrame, percent: int) -> DataFrame:
                 continue
             packed = group.column("shingles")
             sets = [unpacked_set(packed[int(at)].as_buffer()) for at in first]
-            links = SignatureTree(sets, group.column("known").to_numpy()[first], percent).connect()
+            host = group.column("host").to_numpy(zero_copy_only=False)[first] if hosted else None
+            links = SignatureTree(sets, group.column("known").to_numpy()[first], percent, host).connect()
             if links:
                 a, b = ids[first][np.array(links).T]
                 yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
-    columns = ["bucket", "part", "set_id", "known", "shingles"]
+    columns = ["bucket", "part", "set_id", "known", "shingles", *(["host"] if hosted else [])]
     return (members.select(columns).repartition("bucket", "part").sortWithinPartitions("bucket", "part")
             .mapInArrow(run, "a bigint, b bigint"))
 
@@ -237,7 +245,7 @@ def similar_sets(docs: DataFrame, sets: DataFrame, words: int, percent: int) ->
         .groupBy("members", "load", "who").agg(F.min("bucket").alias("bucket"))
         .select("bucket", "members", F.ceil(F.col("load") / PART_SHINGLES).cast("int").alias("parts"))
     )
-    chosen = entries.drop("n_shingles").join(buckets, "bucket").checkpoint()
+    chosen = entries.join(buckets, "bucket").checkpoint()
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, max_bytes=BATCH_BYTES):
@@ -261,14 +269,33 @@ def similar_sets(docs: DataFrame, sets: DataFrame, words: int, percent: int) ->
         return links
     so_far = components(links)
     known = F.coalesce("component", "set_id").alias("known")
-    split = split.join(so_far, F.col("set_id") == F.col("id"), "left").select("bucket", "set_id", "parts", known,
-                                                                              own_part.alias("own")).checkpoint()
+    split = split.join(so_far, F.col("set_id") == F.col("id"), "left").select(
+        "bucket", "set_id", "n_shingles", "parts", known, own_part[0].alias("own")).checkpoint()
+    return links.unionByName(connect(meetings(split).join(packed, "set_id"), percent, hosted=True)).checkpoint()
+
+
+def meetings(split: DataFrame) -> DataFrame:
+    """Who meets whom in split buckets, so that all sets outside the main component meet every set.
+
+    ``split`` has ``bucket``, ``set_id``, ``n_shingles``, ``parts``, the set's ``known``
+    component and its ``own`` part.  The sets outside are guests.  They form
+    shares of whole parts, as many as keep a share about as small as a part, and
+    each pair of a part and a share is one ``part`` of the result.  There the part's
+    own sets are the ``host``s; they know each other already.
+    """
     main = split.groupBy("bucket", "known").count().groupBy("bucket").agg(F.max_by("known", "count").alias("main"))
-    outside = split.join(main, "bucket").where("known <> main")
-    guests = outside.select("bucket", F.explode(all_parts).alias("part"), "set_id", "known")
-    again = split.select("bucket", F.explode("own").alias("part"), "set_id", "known").unionByName(guests).distinct()
-    again = again.join(outside.select("bucket").distinct(), "bucket", "left_semi")
-    return links.unionByName(connect(again.join(packed, "set_id"), percent)).checkpoint()
+    marked = split.join(main, "bucket").withColumn("outside", F.col("known") != F.col("main"))
+    shares = marked.where("outside").groupBy("bucket").agg(
+        F.least(F.first("parts"), F.ceil(F.sum("n_shingles") / PART_SHINGLES)).cast("int").alias("shares"))
+    placed = marked.join(shares, "bucket").withColumn("share", F.floor(F.col("own") * F.col("shares") / F.col("parts")).cast("int"))
+    pair = lambda part, share: (part * F.col("shares") + share).cast("bigint")
+    # Of two sets outside, the one of the later share receives the other: they meet once.
+    last = F.when(F.col("outside"), F.col("share")).otherwise(F.col("shares") - 1)
+    hosts = F.transform(F.sequence(F.lit(0), last), lambda share: pair(F.col("own"), share))
+    guests = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda part: pair(part, F.col("share")))
+    met = placed.withColumn("part", F.explode(F.when(F.col("outside"), F.array_union(hosts, guests)).otherwise(hosts)))
+    return met.select("bucket", "part", "set_id", "known",
+                      (F.floor(F.col("part") / F.col("shares")) == F.col("own")).alias("host"))
 
 
 def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:

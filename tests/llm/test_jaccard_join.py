@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from tarmac.llm import jaccard_join
+from tarmac.llm.batches import groups
 from tarmac.llm.graph import components
 
 SCHEMA = "doc_id long, text string, component_id string"
@@ -74,6 +75,28 @@ def test_split_buckets_lose_no_link(spark, monkeypatch):
     assert result(jaccard_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))) == brute_force(rows)
 
 
+def test_a_family_of_unlinked_texts_stays_split(spark, monkeypatch):
+    draw = random.Random(8)
+    words = [f"v{i}" for i in range(300)]  # a made-up template; most texts from it stay just below the threshold
+    rows = []
+    for i in range(400):
+        own = list(words)
+        for at in draw.sample(range(300), 8):
+            own[at] = f"x{i}y{at}"
+        rows += [(2 * i, " ".join(own))] + [(2 * i + 1, " ".join(own) + " end")] * (i % 8 == 0)
+    part = 9_000
+
+    def small_groups(batches, keys):
+        for group in groups(batches, keys):
+            assert sum(map(len, group.column("shingles").to_pylist())) < 6 * 3.5 * part
+            yield group
+
+    monkeypatch.setattr(jaccard_join, "PART_SHINGLES", part)
+    monkeypatch.setattr(jaccard_join, "PIVOTS", 1)
+    monkeypatch.setattr(jaccard_join, "groups", small_groups)
+    assert result(jaccard_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))) == brute_force(rows)
+
+
 def test_tree_finds_all_components():
     draw = np.random.default_rng(2)
     base = [np.unique(draw.integers(0, 1 << 60, 60).astype(np.uint64)) for _ in range(15)]
