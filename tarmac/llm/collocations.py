@@ -31,9 +31,9 @@ MOST_WORDS = 3
 COVERED_PERCENT = 50
 REPORTED = 2000
 
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 # Counters of a summary, and phrases counted by each.  With four a counter lacks three occurrences at most.
-COUNTERS = 1 << 20
+COUNTERS = 1 << 19
 PHRASES_A_COUNTER = 4
 # The bitmap of phrases that may be frequent takes 32 MB.
 FILTER_BITS = 28
