@@ -71,6 +71,15 @@ def word_spans(raw: np.ndarray, offsets: np.ndarray,
     return starts, ends, counts
 
 
+def span_strings(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.DictionaryArray:
+    """The text of every span, each different one stored once."""
+    sizes = ends - starts
+    offsets = np.concatenate([[0], np.cumsum(sizes)])
+    data = raw[np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], sizes)]
+    return pa.LargeStringArray.from_buffers(
+        len(sizes), pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data)).dictionary_encode()
+
+
 def mixed(x: np.ndarray) -> np.ndarray:
     """64-bit numbers scattered so that every bit depends on all bits of ``x``."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

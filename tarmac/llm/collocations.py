@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tarmac.llm.batches import flat_bytes, groups, mixed, pieces, span_hashes, word_spans
+from tarmac.llm.batches import flat_bytes, groups, mixed, pieces, span_hashes, span_strings, word_spans
 from tarmac.session import work_root
 from tarmac.sources import read_table
 
@@ -70,13 +70,6 @@ class Words:
             found = mixed(found * np.uint64(0x9E3779B97F4A7C15) + self.hashes[at + size - 1])
             yield size, at, found
 
-    def strings(self) -> pa.DictionaryArray:
-        sizes = self.ends - self.starts
-        offsets = np.concatenate([[0], np.cumsum(sizes)])
-        data = self.raw[np.arange(offsets[-1]) + np.repeat(self.starts - offsets[:-1], sizes)]
-        return pa.LargeStringArray.from_buffers(
-            len(sizes), pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data)).dictionary_encode()
-
 
 def added_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Different keys in order, and the sum of each one's counts."""
@@ -178,7 +171,7 @@ def phrase_counts(texts: DataFrame, most_words: int, bitmap: np.ndarray | None =
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, max_bytes=BATCH_BYTES):
             words = Words(batch)
-            strings = words.strings()
+            strings = span_strings(words.raw, words.starts, words.ends)
             numbers, names = strings.indices.to_numpy().astype(np.int64), strings.dictionary
             langs = batch.column("lang").dictionary_encode()
             lang = langs.indices.to_numpy().astype(np.int64)[words.text]
