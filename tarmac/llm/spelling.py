@@ -2,12 +2,13 @@
 
 One edit can't touch two bigrams that don't overlap.  Of every word two such
 bigrams are chosen as its pivots, the rarest pair among the word's rarest
-bigrams.  In a word one edit away at least one pivot survives, with everything
-on one side of it: it stands as far from the start, or from the end.  Bigrams
-have one order in all words, so a surviving pivot is among the other word's
-rarest bigrams, or the same holds the other way round.  Pivots therefore only
-meet the rarest bigrams of other words, at the same place and beside the same
-characters.  Such pairs are then compared in full.
+bigrams.  Between them the word is cut in two.  In a word one edit away one half
+survives whole: the first one and its pivot as far from the start, or the last
+one and its pivot as far from the end.  Bigrams have one order in all words, so a
+surviving pivot is among the other word's rarest bigrams, or the same holds the
+other way round.  Pivots therefore only meet the rarest bigrams of other words,
+at the same place and beside the same characters, in words of about the same
+length.  Pairs that share a half are then compared in full.
 """
 
 from __future__ import annotations
@@ -87,24 +88,28 @@ def near_pairs(words: DataFrame) -> DataFrame:
 
     def entries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, of, is_pivot = [], [], []
+            keys, of, halves = [], [], []
             for row, word in enumerate(batch.column("word").to_pylist()):
-                own = [word[at:at + 2] for at in range(len(word) - 1)]
+                size = len(word)
+                own = [word[at:at + 2] for at in range(size - 1)]
                 places = rarest([ranks[b] for b in own])
-                chosen = pivots(places, [common[b] for b in own])
-                for at in places:
-                    # The characters up to the bigram's end, and those from its start.
-                    for key in (f"{word[:at + 2]}*", f"*{word[at:]}"):
-                        for pivot in (False, True) if at in chosen else (False,):
-                            keys.append(key), of.append(row), is_pivot.append(pivot)
+                for at in places:  # by the characters up to the bigram's end, and by those from its start
+                    keys += f"{size} {word[:at + 2]}*", f"{size} *{word[at:]}"
+                    halves += None, None
+                first, last = pivots(places, [common[b] for b in own])
+                cut = min(max(size // 2, first + 2), last)
+                for length in (size - 1, size, size + 1):
+                    keys += f"{length} {word[:first + 2]}*", f"{length} *{word[last:]}"
+                    halves += word[:cut], word[cut:]
+                of += [row] * (2 * len(places) + 6)
             found = batch.take(pa.array(of, pa.int64()))
-            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.string()), pa.array(is_pivot, pa.bool_()), *found.columns],
-                                             ["key", "pivot", "word", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.string()), pa.array(halves, pa.string()), *found.columns],
+                                             ["key", "half", "word", "n"])
 
-    placed = words.select("word", "n").mapInArrow(entries, "key string, pivot boolean, word string, n bigint").checkpoint()
-    one, other = placed.where("pivot").alias("one"), placed.where("not pivot").alias("other")
-    met = one.join(other, (F.col("one.key") == F.col("other.key")) & (F.col("one.word") != F.col("other.word"))
-                   & (F.abs(F.length("one.word") - F.length("other.word")) <= 1)
+    placed = words.select("word", "n").mapInArrow(entries, "key string, half string, word string, n bigint").checkpoint()
+    one, other = placed.where("half is not null").alias("one"), placed.where("half is null").alias("other")
+    whole = F.when(F.endswith("one.key", F.lit("*")), F.startswith("other.word", "one.half")).otherwise(F.endswith("other.word", "one.half"))
+    met = one.join(other, (F.col("one.key") == F.col("other.key")) & whole & (F.col("one.word") != F.col("other.word"))
                    & (F.levenshtein("one.word", "other.word", 1) == 1))
     side = lambda a, b: F.struct(F.col(f"{a}.word").alias("word"), F.col(f"{b}.word").alias("near"), F.col(f"{b}.n").alias("near_n"))
     return met.select(F.explode(F.array(side("one", "other"), side("other", "one"))).alias("pair")).select("pair.*").distinct()
