@@ -2,14 +2,15 @@
 
 Vectors are projected to a few dimensions, several times with another rotation
 and shift, and each time ordered along a Hilbert curve.  Vectors that are close
-mostly stand close in one of the orders.  Every order is cut into cells of
-about equally many vectors; a query is compared with the vectors of its own and
-the neighbouring cells of each order, and the best of all orders are merged and
+mostly stand close in one of the orders.  Spark sorts every order by ranges of
+keys and gives each vector its place.  A query is compared with the vectors
+around its own place in each order, and the best of all orders are merged and
 ranked by the exact measure.
 
-How many neighbouring cells that takes depends on the vectors.  It is measured:
-for a fixed number of queries all rows are searched, and the window is made as
-wide as their true neighbours need for the wanted recall.
+How far around depends on the vectors, and not on how many there are: it is the
+number of places that holds the wanted share of the true neighbours.  That is
+measured on a fixed number of queries, for which all rows are searched, and so is
+the number of orders that takes the fewest comparisons.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,14 +28,14 @@ from tarmac.session import work_root
 from tarmac.sources import read_table
 
 NEAREST = 20
-CURVES = 8
+# The numbers of orders to choose from.
+CURVES = (1, 2, 4, 8, 16)
 DIMENSIONS, BITS = 8, 7
-CELLS = 256
 RECALL = 0.95
 # The index is fitted on at most so many vectors and so many queries.
 FIT_VECTORS, FIT_QUERIES = 20_000, 100
-# Candidates and queries that a task compares at a time.
-CANDIDATES, QUERIES = 8192, 2048
+# Vectors in a row of an order, and queries, that a task compares at a time.
+LEAST_CELL, MOST_CELL, QUERIES = 1024, 1 << 16, 4096
 
 
 def hilbert_keys(points: np.ndarray, bits: int = BITS) -> np.ndarray:
@@ -65,27 +67,23 @@ def hilbert_keys(points: np.ndarray, bits: int = BITS) -> np.ndarray:
 
 @dataclass
 class Curves:
-    """Several shifted Hilbert orders and where their cells begin."""
+    """Several shifted Hilbert orders."""
 
     longest: float  # of all vectors
     turns: np.ndarray
     shifts: np.ndarray
     low: float
     width: float
-    bounds: list[np.ndarray]
 
     @classmethod
     def fit(cls, vectors: np.ndarray, longest: float, seed: int = 0) -> Curves:
         draw = np.random.default_rng(seed)
         size = vectors.shape[1] + 1
-        turns = draw.normal(size=(CURVES, size, DIMENSIONS))
+        turns = draw.normal(size=(CURVES[-1], size, DIMENSIONS))
         turns /= np.linalg.norm(turns, axis=1, keepdims=True)
-        curves = cls(longest, turns, draw.random((CURVES, DIMENSIONS)), 0.0, 1.0, [])
-        spread = curves.lifted(vectors, False) @ turns
-        curves.low, high = np.quantile(spread, [0.001, 0.999])
+        curves = cls(longest, turns, draw.random((CURVES[-1], DIMENSIONS)), 0.0, 1.0)
+        curves.low, high = np.quantile(curves.lifted(vectors, False) @ turns, [0.001, 0.999])
         curves.width = max(high - curves.low, 1e-12)
-        steps = np.linspace(0, 1, CELLS + 1)[1:-1]
-        curves.bounds = [np.quantile(keys, steps, method="nearest") for keys in curves.keys(vectors, False)]
         return curves
 
     def lifted(self, vectors: np.ndarray, query: bool) -> np.ndarray:
@@ -98,16 +96,12 @@ class Curves:
             return np.hstack([vectors / sizes, np.zeros_like(sizes)])
         return np.hstack([vectors, np.sqrt(np.maximum(self.longest**2 - sizes**2, 0))]) / self.longest
 
-    def keys(self, vectors: np.ndarray, query: bool) -> list[np.ndarray]:
+    def keys(self, vectors: np.ndarray, query: bool) -> np.ndarray:
+        """The key of each vector in each order."""
         lifted = self.lifted(vectors, query)
         grid = 1 << BITS
-        return [hilbert_keys(np.clip(((lifted @ turn - self.low) / self.width + shift) / 2 * grid, 0, grid - 1))
-                for turn, shift in zip(self.turns, self.shifts, strict=True)]
-
-    def cells(self, vectors: np.ndarray, query: bool) -> np.ndarray:
-        """The cell of each vector in each order."""
-        return np.stack([np.searchsorted(bounds, keys, side="right") for bounds, keys
-                         in zip(self.bounds, self.keys(vectors, query), strict=True)], axis=1).astype(np.int32)
+        return np.stack([hilbert_keys(np.clip(((lifted @ turn - self.low) / self.width + shift) / 2 * grid, 0, grid - 1))
+                         for turn, shift in zip(self.turns, self.shifts, strict=True)], axis=1)
 
 
 def matrix(vectors: pa.Array | pa.ChunkedArray, size: int) -> np.ndarray:
@@ -124,20 +118,23 @@ def matrix(vectors: pa.Array | pa.ChunkedArray, size: int) -> np.ndarray:
 
 
 def best(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray,
-         k: int, apart: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+         k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For every query the places of its ``k`` best vectors: query places, vector places, exact scores.
 
-    A query is never its own neighbour.  ``apart`` marks pairs to leave out.
+    Equal scores go by the smaller id.  A query is never its own neighbour.
     """
     scores = queries @ vectors.T
-    out = query_ids[:, None] == ids
-    scores[out if apart is None else out | apart] = -np.inf
+    scores[query_ids[:, None] == ids] = -np.inf
     few = min(k, len(ids))
-    chosen = np.argpartition(-scores, few - 1, axis=1)[:, :few]
-    of, at = np.repeat(np.arange(len(queries)), few), chosen.ravel()
-    real = scores[of, at] > -np.inf
-    of, at = of[real], at[real]
-    return of, at, np.einsum("ij,ij->i", queries[of], vectors[at])
+    # All that may tie with the last place stay until the exact scores are known.
+    last = np.partition(scores, len(ids) - few, axis=1)[:, len(ids) - few]
+    slack = 1e-9 * np.abs(np.where(np.isfinite(scores), scores, 0)).max(axis=1)
+    of, at = np.nonzero((scores >= (last - slack)[:, None]) & (scores > -np.inf))
+    exact = np.einsum("ij,ij->i", queries[of], vectors[at])
+    order = np.lexsort((ids[at], -exact, of))
+    of, at, exact = of[order], at[order], exact[order]
+    stays = np.arange(len(of)) - np.searchsorted(of, of) < k
+    return of[stays], at[stays], exact[stays]
 
 
 def usable(embeddings: DataFrame, vec_id: str, vector: str) -> DataFrame:
@@ -168,95 +165,113 @@ def nearest(embeddings: DataFrame, every: int = 20, k: int = NEAREST, recall: fl
     queries = rows.distinct().where(is_query).withColumn("query", F.lit(True))
     candidates = (rows.distinct().withColumn("_nth", F.row_number().over(alike)).where(f"_nth <= {k + 1}")
                   .drop("_nth").withColumn("query", F.lit(False)))
-    points = candidates.unionByName(queries).checkpoint()
-    kind = points.schema["vector"].dataType.simpleString()
+    points = (candidates.unionByName(queries)
+              .withColumn("point", F.xxhash64("vec_id", "vector", "query")).checkpoint())
     squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
-    found = points.where("not query").agg(F.max(F.size("vector")).alias("size"), F.max(F.sqrt(squares)).alias("longest"),
-                                          F.count("*").alias("n")).first()
+    found = points.agg(F.max(F.size("vector")).alias("size"), F.max(F.when(~F.col("query"), F.sqrt(squares))).alias("longest"),
+                       F.count_if(~F.col("query")).alias("n")).first()
     if not found.n:
         return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
-    curves, reach = fit(points, found.size, found.longest, found.n, k, recall)
+    mark = F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(1 << 30))
+    share = min(1.0, FIT_VECTORS / found.n)
+    sample = points.where(~F.col("query") & (mark < int(share * (1 << 30)) + 1)).select("vector").toArrow()
+    places = ordered(points, Curves.fit(matrix(sample["vector"], found.size), found.longest), found.size, found.n)
+    asked = points.where("query").orderBy(mark, "vec_id").limit(FIT_QUERIES).select("vec_id", "vector", "point").toArrow()
+    curves, reach = window(points, places, asked, found.size, found.n, k, recall)
 
-    def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            asks = batch.column("query").to_numpy(zero_copy_only=False)
-            vectors = matrix(batch.column("vector"), found.size)
-            cells = np.empty((len(asks), CURVES), np.int32)
-            for kind_of in (True, False):
-                if (asks == kind_of).any():
-                    cells[asks == kind_of] = curves.cells(vectors[asks == kind_of], kind_of)
-            lists = pa.ListArray.from_arrays(pa.array(np.arange(len(cells) + 1) * CURVES, pa.int32()), cells.ravel())
-            yield pa.RecordBatch.from_arrays([*batch.columns, lists], ["vec_id", "vector", "query", "cells"])
-
-    # A block is as wide as the window, so a query's window touches three at most.
-    width = max(1, reach)
-    block = lambda cell: F.floor(cell / width).cast("int")
+    # Every order is cut into cells; a query goes to all cells that its window touches.
+    width = min(max(reach, LEAST_CELL), MOST_CELL)
+    cell = lambda place: F.floor(F.least(F.greatest(place, F.lit(0)), F.lit(found.n - 1)) / width).cast("int")
     placed = (
-        points.mapInArrow(place, f"vec_id bigint, vector {kind}, query boolean, cells array<int>")
-        .select("vec_id", "vector", "query", F.posexplode("cells").alias("curve", "cell"))
-        .withColumn("block", F.explode(F.when(F.col("query"), F.sequence(
-            block(F.greatest(F.col("cell") - reach, F.lit(0))),
-            block(F.least(F.col("cell") + reach, F.lit(CELLS - 1))))).otherwise(F.array(block(F.col("cell"))))))
-    )
-    # Large blocks are compared in parts: every part of the candidates with every part of the queries.
-    parts = lambda rows, most: F.ceil(F.greatest(rows, F.lit(1)) / most).cast("int")
-    sizes = placed.groupBy("curve", "block").agg(
-        parts(F.count_if(~F.col("query")), CANDIDATES).alias("parts"),
-        parts(F.count_if("query"), QUERIES).alias("query_parts"))
-    own = lambda count: F.array(F.pmod(F.xxhash64("vec_id"), count).cast("int"))
-    every_part = lambda count: F.sequence(F.lit(0), F.col(count) - 1)
-    dealt = (
-        placed.join(F.broadcast(sizes), ["curve", "block"])  # at most CURVES * CELLS rows
-        .withColumn("part", F.explode(F.when(F.col("query"), every_part("parts")).otherwise(own(F.col("parts")))))
-        .withColumn("query_part", F.explode(
-            F.when(F.col("query"), own(F.col("query_parts"))).otherwise(every_part("query_parts"))))
-        .drop("parts", "query_parts")
+        places.where(F.col("curve") < curves).select("point", "curve", F.explode(
+            F.when(F.col("query"), F.sequence(cell(F.col("place") - reach), cell(F.col("place") + reach)))
+            .otherwise(F.array(cell(F.col("place"))))).alias("cell"))
+        .join(points, "point")
     )
+    # Cells with many queries are compared in parts, each with all vectors of the cell.
+    parts = placed.groupBy("curve", "cell").agg(
+        F.ceil(F.greatest(F.count_if("query"), F.lit(1)) / QUERIES).cast("int").alias("parts"))
+    dealt = placed.join(parts, ["curve", "cell"]).withColumn("part", F.explode(
+        F.when(F.col("query"), F.array(F.pmod("point", "parts").cast("int"))).otherwise(F.sequence(F.lit(0), F.col("parts") - 1))))
 
     def compare(group: pa.Table) -> pa.Table:
-        asks = group["query"].to_numpy()
-        ids, cells = group["vec_id"].to_numpy(), group["cell"].to_numpy()
-        vectors = matrix(group["vector"], found.size)
+        asks, ids = group["query"].to_numpy(), group["vec_id"].to_numpy()
         results = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-        where = np.flatnonzero(asks)
-        for some in np.array_split(where, -(-len(where) // 256)) if len(where) and not asks.all() else []:
-            apart = np.abs(cells[some][:, None] - cells[~asks]) > reach
-            of, at, scores = best(vectors[some], ids[some], vectors[~asks], ids[~asks], k, apart)
-            results.append((ids[some][of], ids[~asks][at], scores))
+        if asks.any() and not asks.all():
+            vectors = matrix(group["vector"], found.size)
+            others, other_ids = vectors[~asks], ids[~asks]
+            where = np.flatnonzero(asks)
+            for some in np.array_split(where, -(-len(where) * len(others) // (1 << 21))):
+                of, at, scores = best(vectors[some], ids[some], others, other_ids, k)
+                results.append((ids[some][of], other_ids[at], scores))
         return pa.table([np.concatenate(column) for column in zip(*results, strict=True)],
                         names=["query_id", "vec_id", "score"])
 
-    pairs = dealt.groupBy("curve", "block", "part", "query_part").applyInArrow(
+    pairs = dealt.select("curve", "cell", "part", "vec_id", "vector", "query").groupBy("curve", "cell", "part").applyInArrow(
         compare, "query_id bigint, vec_id bigint, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (pairs.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
 
 
-def fit(points: DataFrame, size: int, longest: float, count: int, k: int, recall: float) -> tuple[Curves, int]:
-    """The curves, and how many cells to each side hold the share ``recall`` of the true neighbours."""
-    mark = F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(1 << 30))
-    share = min(1.0, FIT_VECTORS / count)
-    sample = points.where(~F.col("query") & (mark < int(share * (1 << 30)) + 1)).select("vector").toArrow()
-    curves = Curves.fit(matrix(sample["vector"], size), longest)
-    asked = points.where("query").orderBy(mark, "vec_id").limit(FIT_QUERIES).select("vec_id", "vector").toArrow()
+def ordered(points: DataFrame, curves: Curves, size: int, count: int) -> DataFrame:
+    """The ``place`` of every ``point`` in each ``curve``; a query's place is that of the next candidate."""
+
+    def key(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            asks = batch.column("query").to_numpy(zero_copy_only=False)
+            vectors = matrix(batch.column("vector"), size)
+            keys = np.empty((len(asks), CURVES[-1]), np.uint64)
+            for kind in (True, False):
+                keys[asks == kind] = curves.keys(vectors[asks == kind], kind)
+            every = pa.array(np.repeat(np.arange(len(asks)), CURVES[-1]))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.tile(np.arange(CURVES[-1], dtype=np.int32), len(asks))), pa.array(keys.view(np.int64).ravel()),
+                 batch.column("point").take(every), batch.column("query").take(every)], ["curve", "key", "point", "query"])
+
+    def number(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        before, part = 0, TaskContext.get().partitionId()
+        for batch in batches:
+            candidates = ~batch.column("query").to_numpy(zero_copy_only=False)
+            place = before + np.cumsum(candidates) - candidates
+            before += int(candidates.sum())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("curve"), batch.column("point"), batch.column("query"), pa.array(np.full(len(place), part, np.int32)),
+                 pa.array(place)], ["curve", "point", "query", "part", "place"])
+
+    # Points that share a key are told apart by their hash, so that no range has to hold them all.
+    numbered = (points.select("vector", "point", "query").mapInArrow(key, "curve int, key bigint, point bigint, query boolean")
+                .repartitionByRange("curve", "key", "point").sortWithinPartitions("curve", "key", "point")
+                .mapInArrow(number, "curve int, point bigint, query boolean, part int, place bigint").checkpoint())
+    sizes = sorted(numbered.groupBy("part").agg(F.count_if(~F.col("query")).alias("n")).collect())  # a row for each range
+    begin = np.cumsum([0, *(n for _, n in sizes)])
+    offsets = points.sparkSession.createDataFrame([(part, int(n)) for (part, _), n in zip(sizes, begin, strict=False)], "part int, begin bigint")
+    return numbered.join(F.broadcast(offsets), "part").select(
+        "curve", "point", "query", (F.col("place") + F.col("begin") - F.col("curve").cast("bigint") * count).alias("place"))
+
+
+def window(points: DataFrame, places: DataFrame, asked: pa.Table, size: int, count: int, k: int, recall: float) -> tuple[int, int]:
+    """How many orders to search, and how many places to each side, for the share ``recall`` of the true neighbours."""
     if not len(asked):
-        return curves, 0
+        return 1, 0
     query_ids, queries = asked["vec_id"].to_numpy(), matrix(asked["vector"], size)
-    cells = curves.cells(queries, True)
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            vectors = matrix(batch.column("vector"), size)
-            of, at, scores = best(queries, query_ids, vectors, batch.column("vec_id").to_numpy(), k)
-            gaps = np.abs(cells[of] - curves.cells(vectors, False)[at]).min(axis=1)
-            yield pa.RecordBatch.from_arrays([pa.array(of), pa.array(scores), pa.array(gaps)], ["of", "score", "gap"])
-
-    order = Window.partitionBy("of").orderBy(F.desc("score"))
-    true = (points.where("not query").mapInArrow(search, "of bigint, score double, gap int")
-            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("gap").toArrow())
-    gaps = true["gap"].to_numpy()
-    return curves, int(np.quantile(gaps, recall, method="higher")) if len(gaps) else 0
+            of, at, scores = best(queries, query_ids, matrix(batch.column("vector"), size), batch.column("vec_id").to_numpy(), k)
+            yield pa.RecordBatch.from_arrays([pa.array(of), pa.array(scores), batch.column("point").take(pa.array(at))], ["of", "score", "point"])
+
+    order = Window.partitionBy("of").orderBy(F.desc("score"), "point")
+    true = (points.where("not query").mapInArrow(search, "of bigint, score double, point bigint")
+            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("of", "point").toPandas())
+    wanted = points.sparkSession.createDataFrame([(int(p),) for p in {*true["point"], *asked["point"].to_pylist()}], "point bigint")
+    place = places.join(F.broadcast(wanted), "point").select("curve", "point", "place").toPandas().drop_duplicates(["point", "curve"])
+    place = place.pivot(index="point", columns="curve", values="place")
+    own = place.loc[asked["point"].to_numpy()[true["of"]]].to_numpy()
+    gaps = np.minimum.accumulate(np.abs(place.loc[true["point"]].to_numpy() - own), axis=1)
+    # A window of more than k places to each side always holds k others, or all.
+    reach = {curves: max(int(np.quantile(gaps[:, curves - 1], recall, method="higher")), k + 1) for curves in CURVES}
+    return min(reach.items(), key=lambda option: option[0] * min(2 * option[1] + 1, count))
 
 
 def neighbours_of_embeddings(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from tarmac.llm import neighbours
 from tarmac.llm.neighbours import hilbert_keys, nearest
 
 SCHEMA = "vec_id long, embedding array<float>, rank string"
@@ -55,6 +56,32 @@ def test_ties_odd_vectors_and_few_candidates(spark):
     assert [(r.vec_id, r.score) for r in nearest(few).orderBy("rank").collect()] == [(2, 5.0), (1, -1.0)]
 
 
+def test_full_lists_and_ties_by_id(spark):
+    draw = np.random.default_rng(6)
+    queries = [(i * 20, v, "") for i, v in enumerate(draw.normal(size=(19, 8)).tolist())]  # all rows are queries
+    got = nearest(spark.createDataFrame(queries, SCHEMA)).groupBy("query_id").count().collect()
+    assert sorted(map(tuple, got)) == [(i * 20, 18) for i in range(19)]
+    # Different vectors that all score 1 with the query.
+    tied = [(0, [1.0, 0.0], "")] + [(i, [1.0, i / 7], "") for i in range(1, 41)]
+    got = nearest(spark.createDataFrame(tied, SCHEMA), k=5).where("query_id = 0").orderBy("rank").collect()
+    assert [(r.vec_id, r.score) for r in got] == [(i, 1.0) for i in range(1, 6)]
+
+
+def test_work_follows_the_clusters_not_the_table(spark, monkeypatch):
+    """On made-up clusters of fixed size, four times as many vectors need no wider window."""
+    chosen = []
+    measured = neighbours.window
+    monkeypatch.setattr(neighbours, "window", lambda *given: chosen.append(measured(*given)) or chosen[-1])
+    draw = np.random.default_rng(9)
+    for clusters in (100, 400):
+        values = np.repeat(draw.normal(size=(clusters, 16)), 40, axis=0) + 0.02 * draw.normal(size=(clusters * 40, 16))
+        values /= np.linalg.norm(values, axis=1, keepdims=True)
+        table = spark.createDataFrame([(i, v, "") for i, v in enumerate(values.tolist())], SCHEMA)
+        assert nearest(table).count() == clusters * 2 * 20
+    work = [curves * (2 * reach + 1) for curves, reach in chosen]
+    assert work[1] < 2 * work[0] and work[1] < 16_000 / 20
+
+
 def test_empty_table(spark):
     assert nearest(spark.createDataFrame([], SCHEMA)).collect() == []
     assert nearest(spark.createDataFrame([(1, [1.0], "")], SCHEMA)).collect() == []
