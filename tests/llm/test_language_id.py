@@ -26,23 +26,56 @@ def made_up_documents(count: int = 240, seed: int = 1) -> list[tuple[int, str, s
 
 
 def test_forward_sums_all_segmentations():
-    words = [b"anan", b"an", b"nnnnnnnnnnnn", b"b"]
-    chance = {b" a": 0.1, b"a": 0.2, b"n": 0.3, b"an": 0.15, b"nan": 0.05, b" ": 0.25, b"ana": 0.07, b"nn": 0.01}
-    codes = np.array(sorted(int.from_bytes(piece, "big") for piece in chance), np.uint64)
-    chances = np.array([0.0] + [chance[int(c).to_bytes(8, "big").lstrip(b"\0")] for c in codes])[:, None]
+    words = [b"anan", b"an", b"nnnnnnnnnnnn", b"b", b"banana" * 34, b"bananabanana"]
+    chance = {b" a": 0.1, b"a": 0.2, b"n": 0.3, b"an": 0.15, b"nan": 0.05, b" ": 0.25, b"ana": 0.07, b"nn": 0.01, b"b": 0.001,
+              b"bananabanana": 0.02}
+    known = {piece: row for row, piece in enumerate(chance, 1)}
+    chances = np.array([0.0, *chance.values()])[:, None]
+    find = lid.Pieces(known)
 
     def total(word: bytes) -> float:
-        return sum(chance.get(word[:k], 0) * total(word[k:]) for k in range(1, len(word) + 1)) if word else 1.0
+        sums = [1.0]
+        for end in range(1, len(word) + 1):
+            sums.append(sum(sums[start] * chance.get(word[start:end], 0) for start in range(end)))
+        return sums[-1]
 
     raw = np.frombuffer(b" ".join(words), np.uint8)
     starts, ends, _ = lid.word_spans(raw, np.array([0, len(raw)]), lid.NOT_LETTERS)
-    letters, lengths, which = lid.distinct_words(raw, starts, ends)
-    sums, _ = lid.forward(letters, lengths, lid.Pieces(codes), chances)
+    begin, lengths, which = lid.distinct_words(raw, starts, ends)
+    logs = np.concatenate([lid.forward(find(letters), sizes, chances)[0] for _, letters, sizes in lid.some_words(raw, begin, lengths)])
     for word, row in zip(words, which, strict=True):
-        assert sums[lengths[row]][row, 0] == pytest.approx(total(b" " + word))
-    found = lid.expected_pieces(letters[:1], lengths[:1], np.array([2.0]), lid.Pieces(codes), chances[:, 0])
-    sizes = np.array([0] + [len(int(c).to_bytes(8, "big").lstrip(b"\0")) for c in codes])
-    assert (found * sizes).sum() == pytest.approx(2 * lengths[0])  # the pieces cover every byte of both
+        assert logs[row, 0] == pytest.approx(np.log(total(b" " + word)))
+    sizes = np.array([0, *map(len, chance)])
+    found = sum(lid.expected_pieces(find(letters), sizes, np.full(len(sizes), 2.0), chances[:, 0])
+                for _, letters, sizes in lid.some_words(raw, begin, lengths))
+    assert (found * sizes).sum() == pytest.approx(2 * (lengths + 1).sum())  # the pieces cover every byte of both
+    # One word by hand: " an" is " a" + "n", " " + "an" or " " + "a" + "n".
+    (_, letters, size), = lid.some_words(np.frombuffer(b"an", np.uint8), np.array([0]), np.array([2]))
+    whole = 0.1 * 0.3 + 0.25 * 0.15 + 0.25 * 0.2 * 0.3
+    assert lid.expected_pieces(find(letters), size, np.ones(1), chances[:, 0])[known[b" a"]] == pytest.approx(0.1 * 0.3 / whole)
+
+
+def test_whole_vocabulary_is_used():
+    known = lid.known_pieces(lid.vocabulary_path())
+    assert max(map(len, known)) > 12 and len(known) > 39_000
+
+
+def test_rare_language_is_learned(spark):
+    rows = [(i, t, lang) for i, t, lang in made_up_documents(900) if lang != "fr" or i < 30]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    languages, _, shares = lid.fit_documents(docs, size=8)
+    assert languages == ["de", "en", "fr"] and shares[2] < shares[0] - 3  # its true share, not that of the sample
+    found = lid.predict(docs, lid.fit_documents(docs, size=8)).where("lang_pred = 'fr'").count()
+    assert found >= 9
+
+
+def test_random_letters_are_no_language(spark):
+    draw = random.Random(2)  # made-up strings of random letters
+    noise = [" ".join("".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=draw.randint(3, 9))) for _ in range(n)) for n in (2, 5, 60)]
+    rows = made_up_documents() + [(1000 + i, t, None) for i, t in enumerate([*noise, "x", "The gardens were quieter"])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    gone = {r[0] for r in rows} - {r.doc_id for r in lid.documents_in_a_language(docs).collect()}
+    assert gone == {1000, 1001, 1002}
 
 
 def test_held_out_accuracy(spark):
