@@ -16,6 +16,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.llm.columns import unused
 from tarmac.session import work_root
 from tarmac.sources import read_table
 
@@ -139,9 +140,10 @@ def _split_collisions(found: DataFrame, texts: DataFrame) -> DataFrame:
 def without_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of every group of equal texts, the one that :func:`find_copies` keeps."""
     row = lambda digest: F.concat_ws(" ", F.col("doc_id").cast("string"), digest)
-    kept = find_copies(docs).where("kept").select(row(F.col("text_sha256")).alias("_row"))
-    keyed = docs.withColumn("_row", row(text_digest(normalised(F.col("text")))))
-    return keyed.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
+    name = unused(docs, "row_key")
+    kept = find_copies(docs).where("kept").select(row(F.col("text_sha256")).alias(name))
+    keyed = docs.withColumn(name, row(text_digest(normalised(F.col("text")))))
+    return keyed.join(kept, name, "left_semi").dropDuplicates([name]).drop(name)
 
 
 def copies_of_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm.batches import flat_bytes, groups, mixed, pieces, span_hashes, word_spans
+from tarmac.llm.columns import unused
 from tarmac.llm.graph import components
 from tarmac.session import work_root
 from tarmac.sources import read_table
@@ -330,8 +331,9 @@ def one_of_each_group(docs: DataFrame) -> DataFrame:
 
     Rows without an id are in no group and stay.
     """
-    others = near_duplicates(docs).where("doc_id <> component_id").select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(others, F.col("doc_id") == F.col("_id"), "left_anti")
+    other = unused(docs, "other_id")
+    others = near_duplicates(docs).where("doc_id <> component_id").select(F.col("doc_id").alias(other)).distinct()
+    return docs.join(others, F.col("doc_id") == F.col(other), "left_anti")
 
 
 def near_duplicates_of_documents(spark: SparkSession, folder: str) -> DataFrame:

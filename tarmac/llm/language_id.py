@@ -236,7 +236,8 @@ def classifier(model: tuple[list[str], np.ndarray, np.ndarray], path: str | None
     model's.  A null text, one without letters, and any text under a model
     without languages get ``und`` and score 0.  Of equally likely languages the
     first by name counts.  A text with letters is in a language unless random letters
-    are a million times likelier; without languages in the model it always is.
+    are a million times likelier, and likelier for most of its words too; without
+    languages in the model it always is.
     """
     languages, chances, shares = model
     known = known_pieces(path or vocabulary_path())
@@ -246,7 +247,7 @@ def classifier(model: tuple[list[str], np.ndarray, np.ndarray], path: str | None
         for batch in pieces(batches, max_bytes=4 * BATCH_BYTES // max(4, len(languages))):
             raw, offsets = flat_bytes(pc.utf8_lower(batch.column("text")))
             starts, ends, counts = word_spans(raw, offsets, NOT_LETTERS)
-            random = np.zeros(batch.num_rows)
+            random, strange = np.zeros(batch.num_rows), np.zeros(batch.num_rows, int)
             likely = np.tile(shares, (batch.num_rows, 1))
             if len(starts) and languages:
                 begin, lengths, which = distinct_words(raw, starts, ends)
@@ -259,6 +260,7 @@ def classifier(model: tuple[list[str], np.ndarray, np.ndarray], path: str | None
                 beyond = beyond[ends] - beyond[starts]
                 chance = (ends - starts + 1 - beyond) * RANDOM_LETTER + beyond * RANDOM_BYTE
                 random[full] = np.add.reduceat(chance, first[full])
+                strange[full] = np.add.reduceat((logs.max(axis=1)[which] < chance).astype(int), first[full])
             speaks = counts > 0
             plain = np.concatenate([[0], np.cumsum((raw >= 97) & (raw <= 122))])[offsets]
             for i in np.flatnonzero(speaks & (np.diff(plain) == 0)):  # are there letters beyond ASCII?
@@ -268,7 +270,7 @@ def classifier(model: tuple[list[str], np.ndarray, np.ndarray], path: str | None
             if speaks.any() and languages:
                 best[speaks] = likely[speaks].argmax(axis=1)
                 score[speaks] = 1 / np.exp(likely - likely.max(axis=1, keepdims=True)).sum(axis=1)[speaks]
-                speaks &= likely.max(axis=1) >= random + RANDOM_TEXT
+                speaks &= (likely.max(axis=1) >= random + RANDOM_TEXT) | (2 * strange <= counts)
             yield batch, names.take(pa.array(best)), pa.array(score), pa.array(speaks)
 
     return classify

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.llm.batches import flat_bytes, pieces, word_spans
+from tarmac.llm.columns import unused
 from tarmac.session import work_root
 from tarmac.sources import read_table
 
@@ -159,12 +160,12 @@ def prefer_longer() -> Column:
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """``docs`` with every document as often as the mix takes it."""
-    copies = mix(docs, preference=prefer_longer()).where("copies > 0").select(
-        F.col("doc_id").alias("_id"), "copies").distinct()
-    repeated = docs.join(copies, docs["doc_id"].eqNullSafe(copies["_id"]))
-    return (repeated.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-            .select(*[docs[c] for c in docs.columns]))
+    """``docs`` with every document as often as the mix takes it; columns of any name stay as they are."""
+    own, times, copy = (unused(docs, name) for name in ("id_taken", "times", "copy"))
+    taken = mix(docs, preference=prefer_longer()).where("copies > 0").select(
+        F.col("doc_id").alias(own), F.col("copies").alias(times)).distinct()
+    repeated = docs.join(taken, F.col("doc_id").eqNullSafe(F.col(own)))
+    return repeated.withColumn(copy, F.explode(F.sequence(F.lit(1), F.col(times)))).drop(own, times, copy)
 
 
 def mixture_of_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -35,3 +35,16 @@ def test_stages_keep_and_drop_what_they_should(spark, tmp_path):
     assert {r.doc_id for r in out} == set(kept[3])
     assert all(r.decoded_sha256 == hashlib.sha256(by_id[r.doc_id].encode()).hexdigest() for r in out)
     assert all(len(r.token_ids) == r.n_tokens for r in out)
+
+
+def test_columns_of_any_name_survive(spark):
+    names = ["copies", "_id", "_row", "_copy", "id_taken", "times", "copy", "other_id", "row_key", "Words", "component_id", "keep_id"]
+    schema = "doc_id long, text string, lang string, source string, n_chars long, " + ", ".join(f"{n} string" for n in names)
+    text = "the house was quiet and then the children were running through the garden number"
+    docs = spark.createDataFrame([(i, f"{text} {i}" * (i % 3 + 1), "en", "s", 1, *(f"{n} {i}" for n in names)) for i in range(12)], schema)
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, "")
+        assert kept.columns == docs.columns, name
+        rows = kept.collect()
+        assert rows and all(row[n] == f"{n} {row.doc_id}" for row in rows for n in names), name
+    assert corpus_pipeline.STAGES[-1][1](spark, docs, "").count() == 12
