@@ -5,7 +5,8 @@ has at least grade k is a logistic function of one score less a threshold of k.
 All thresholds share the score's weights, so what separates mild from clean
 texts also helps to separate severe from mild ones.  Each labelled text becomes
 one yes-or-no example for every threshold, and one logistic regression fits
-weights and thresholds together.
+weights and thresholds together.  A text that is only known to have some grade at
+least gives examples for the thresholds up to that grade.
 
 Features are the words of a text and their first letters, hashed.  Most
 weights end up at zero, so a text is scored by the few words that matter.
@@ -32,10 +33,12 @@ from tarmac.sources import read_table
 FEATURES = 1 << 18
 # Besides the whole word, its first bytes are features: these many.
 STARTS = (4, 5, 6, 7)
-# The model is fitted on about so many labelled documents, drawn by a hash of their ids.
-FIT_DOCUMENTS = 8_000
+# The model is fitted on about so many graded comments and labelled documents, drawn by a hash of their ids.
+FIT_COMMENTS, FIT_DOCUMENTS = 20_000, 8_000
 PENALTY = 3e-4
 FIT_STEPS = 50
+# The value of a threshold's own feature: large, so that the penalty hardly pulls thresholds together.
+THRESHOLD = 30.0
 TOXIC = 0.5
 BATCH_BYTES = 2 << 20
 
@@ -81,8 +84,12 @@ class Severity:
 
 
 def fit(labelled: DataFrame, penalty: float = PENALTY) -> Severity:
-    """A model of ``labelled``: ``text`` and ``grade``, a whole number; rows with a null grade are left out."""
-    labelled = labelled.where("grade is not null").select("text", "grade")
+    """A model of ``labelled``: ``text`` and ``grade``, a whole number; rows with a null grade are left out.
+
+    Rows where ``or_more`` is true, if there is such a column, have at least their grade.
+    """
+    or_more = F.col("or_more") if "or_more" in labelled.columns else F.lit(False)
+    labelled = labelled.where("grade is not null").select("text", "grade", or_more.alias("or_more"))
     grades = [r.grade for r in labelled.select("grade").distinct().orderBy("grade").collect()]
     if len(grades) < 2:
         return Severity(grades or [0], np.zeros(FEATURES), np.zeros(0))
@@ -98,16 +105,17 @@ def fit(labelled: DataFrame, penalty: float = PENALTY) -> Severity:
                 vectors = pa.StructArray.from_arrays([
                     pa.array(np.zeros(len(ends)), pa.int8()), pa.array(np.full(len(ends), FEATURES + steps), pa.int32()),
                     pa.ListArray.from_arrays(offsets, pa.array(indices, pa.int32())),
-                    pa.ListArray.from_arrays(offsets, pa.array(np.insert(value, ends, 1.0)))],
+                    pa.ListArray.from_arrays(offsets, pa.array(np.insert(value, ends, THRESHOLD)))],
                     ["type", "size", "indices", "values"])
                 reached = batch.column("grade").to_numpy() >= grades[step + 1]
-                yield pa.RecordBatch.from_arrays([pa.array(reached.astype(float)), vectors], ["label", "features"])
+                known = reached | ~batch.column("or_more").to_numpy(zero_copy_only=False)
+                yield pa.RecordBatch.from_arrays([pa.array(reached.astype(float)), vectors], ["label", "features"]).filter(pa.array(known))
 
     schema = StructType([StructField("label", DoubleType()), StructField("features", VectorUDT())])
     data = labelled.mapInArrow(examples, schema).checkpoint()
     model = LogisticRegression(regParam=penalty, elasticNetParam=1.0, standardization=False, maxIter=FIT_STEPS).fit(data)
     weights = model.coefficients.toArray()
-    thresholds = -(weights[FEATURES:] + model.intercept)
+    thresholds = -(weights[FEATURES:] * THRESHOLD + model.intercept)
     return Severity(grades, weights[:FEATURES], np.maximum.accumulate(thresholds))
 
 
@@ -134,17 +142,30 @@ def grade(docs: DataFrame, model: Severity) -> DataFrame:
     return texts.mapInArrow(run, "doc_id bigint, severity double, toxic_chance double, toxic boolean")
 
 
-def severity_of_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The severity of all ``documents``, learned from ``labels``.
+def some_of(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """About ``size`` of ``rows``, drawn by a hash of ``key``."""
+    share = min(1.0, size / max(1, rows.count()))
+    return rows.where(F.pmod(F.xxhash64(F.col(key).cast("bigint")), F.lit(1 << 30)) < int(share * (1 << 30)) + 1)
+
 
-    Labelled documents are clean (0), toxic (1), or toxic and of low quality besides (2).
+def examples_of(comments: DataFrame, docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """What to learn severity from: ``text``, ``grade`` and ``or_more``.
+
+    ``comments`` (``comment_id``, ``text``, ``severity``) have grades.  ``docs`` are
+    only labelled as ``toxic`` or not: clean ones have the lowest grade, the others
+    the next one or more.  A text graded or labelled several times counts each time.
     """
+    graded = some_of(comments.where("severity is not null"), "comment_id", FIT_COMMENTS).select(
+        "text", F.col("severity").alias("grade"), F.lit(False).alias("or_more"))
+    drawn = some_of(labels.where("toxic is not null"), "doc_id", FIT_DOCUMENTS).select("doc_id", "toxic")
+    # At most about FIT_DOCUMENTS rows: the texts stay where they are.
+    labelled = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select(
+        "text", F.col("toxic").cast("int").alias("grade"), (F.col("toxic") > 0).alias("or_more"))
+    return graded.unionByName(labelled)
+
+
+def severity_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The expected severity of all ``documents``, learned from ``graded_comments`` and ``labels``."""
     work_root(spark)
-    docs = read_table(spark, folder, "documents")
-    labels = read_table(spark, folder, "labels").where("toxic is not null").select(
-        "doc_id", F.when(F.col("toxic") == 0, 0).when(F.col("quality") == 0, 2).otherwise(1).alias("grade"))
-    share = min(1.0, FIT_DOCUMENTS / max(1, labels.count()))
-    # Both sides are drawn by the same hash, so the join moves the drawn texts only.
-    drawn = F.pmod(F.xxhash64(F.col("doc_id").cast("bigint")), F.lit(1 << 20)) < int(share * (1 << 20)) + 1
-    labelled = docs.where(drawn).select("doc_id", "text").join(labels.where(drawn), "doc_id")
-    return grade(docs, fit(labelled.select("text", "grade")))
+    docs, comments, labels = (read_table(spark, folder, name) for name in ("documents", "graded_comments", "labels"))
+    return grade(docs, fit(examples_of(comments, docs, labels)))

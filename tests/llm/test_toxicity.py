@@ -43,3 +43,27 @@ def test_odd_texts_and_no_labels(spark):
     nothing = toxicity.fit(spark.createDataFrame([("a", None)], "text string, grade int"))
     assert [(r.severity, r.toxic) for r in toxicity.grade(docs, nothing).collect()] == [(0.0, False)] * 5
     assert toxicity.grade(docs.limit(0), model).collect() == []
+
+
+def test_chances_equal_a_plain_cumulative_model():
+    weights = np.zeros(toxicity.FEATURES)
+    texts = ["zonk zonk mon", "mon", None, "Zonk, bad"]
+    feature = {w: int(toxicity.word_features(toxicity.pa.array([w]))[0][0, 0]) for w in ("zonk", "mon", "bad")}
+    weights[[feature["zonk"], feature["bad"]]] = 2.0, 0.5
+    model = toxicity.Severity([0, 1, 3], weights, np.array([1.0, 2.5]))
+    scores = [2 * np.log(3), 0, 0, 2 * np.log(2) + 0.5 * np.log(2)]
+    expected = [[1 / (1 + np.exp(t - score)) for t in (1.0, 2.5)] for score in scores]
+    assert np.allclose(model.at_least(toxicity.pa.array(texts)), expected)
+
+
+def test_labels_without_grades_teach_new_words(spark):
+    """Documents that are only known to be toxic add their words; the grades still come from the comments."""
+    comments = [(i, text, level) for i, text, level in made_up_texts(240, 1)]
+    docs = [(i, text.replace("zonk", "blurg"), int(level > 0)) for i, text, level in made_up_texts(240, 3)]
+    table = spark.createDataFrame(docs, "doc_id long, text string, toxic int")
+    graded = spark.createDataFrame(comments, "comment_id long, text string, severity int")
+    model = toxicity.fit(toxicity.examples_of(graded, table.select("doc_id", "text"), table.select("doc_id", "toxic")))
+    assert model.grades == [0, 1, 2] and model.thresholds[0] < model.thresholds[1]
+    unseen = [(i, text.replace("zonk", "blurg"), level) for i, text, level in made_up_texts(90, 4)]
+    got = {r.doc_id: r for r in toxicity.grade(spark.createDataFrame(unseen, "doc_id long, text string, level int"), model).collect()}
+    assert np.mean([got[i].toxic == (level > 0) for i, _, level in unseen]) > 0.95
