@@ -23,6 +23,7 @@ from tarmac.plans import models as mdl
 from tarmac.plans import network as net
 from tarmac.plans import quality as qly
 from tarmac.plans import routes as rte
+from tarmac.plans import timetable as ttb
 from tarmac import sources
 from tarmac.session import source_token, work_path
 from tarmac.sources.flight_tables import load_flights_from_lines, write_partitioned_flights
@@ -140,6 +141,21 @@ def schedule_padding(spark: SparkSession, folder: str) -> DataFrame:
     return rte.schedule_padding(_flights(spark, folder))
 
 
+# Timetable ------------------------------------------------------------------
+
+
+def timetable_rebuild(spark: SparkSession, folder: str) -> DataFrame:
+    return ttb.timetable_rebuild(_flights(spark, folder))
+
+
+def cancelled_flight_rebooking(spark: SparkSession, folder: str) -> DataFrame:
+    return ttb.cancelled_flight_rebooking(_flights(spark, folder))
+
+
+def predeparture_feed_state(spark: SparkSession, folder: str) -> DataFrame:
+    return ttb.predeparture_feed_state(_flights(spark, folder), sources.read_table(spark, folder, "flight_updates"))
+
+
 # Airports -------------------------------------------------------------------
 
 
