@@ -26,8 +26,8 @@ from tarmac.llm.batches import pieces
 from tarmac.llm.splitting import Splitter
 from tarmac.sources import read_table
 
-# The split pattern that the vocabulary was made with, most frequent matches first.
-SPLIT = r""" ?\p{L}+| ?\p{N}+|'(?:s|t|re|ve|m|ll|d)| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The split pattern that the vocabulary was made with, as published.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_50k.tiktoken"
 # Parts whose ids a worker remembers; at more it starts afresh.
 REMEMBERED = 150_000
