@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
@@ -29,6 +30,26 @@ LIMIT = 2048
 # Words whose counts a worker remembers; at more it starts afresh.
 REMEMBERED = 500_000
 
+# Combining marks that the library's normaliser doesn't know: it leaves them where they are and joins nothing across.
+LATER_MARKS = (
+    "\u07FD\u0898-\u089F\u08CA-\u08D3\u09FE\u0C3C\u0D3B-\u0D3C\u0EBA\u1715\u1ABF-\u1ACE\u1DF6-\u1DFA\uA82C"
+    "\U00010D24-\U00010D27\U00010EAB-\U00010EAC\U00010EFD-\U00010EFF\U00010F46-\U00010F50\U00010F82-\U00010F85"
+    "\U00011070\U0001133B\U0001145E\U00011839-\U0001183A\U0001193D-\U0001193E\U00011943\U000119E0\U00011A34\U00011A47"
+    "\U00011A99\U00011D42\U00011D44-\U00011D45\U00011D97\U00011F41-\U00011F42\U00016FF0-\U00016FF1\U0001E08F"
+    "\U0001E130-\U0001E136\U0001E2AE\U0001E2EC-\U0001E2EF\U0001E4EC-\U0001E4EF")
+# Capitals added to Unicode lately, which str.lower may not know yet, and their small letters.
+LATER_CAPITALS = {0x1C89: 0x1C8A, 0xA7CB: 0x0264, 0xA7CC: 0xA7CD, 0xA7CE: 0xA7CF, 0xA7D2: 0xA7D3, 0xA7D4: 0xA7D5, 0xA7DA: 0xA7DB,
+                  0xA7DC: 0x019B, **{c: c + 0x20 for c in range(0x10D50, 0x10D66)}, **{c: c + 0x1B for c in range(0x16EA0, 0x16EB9)}}
+by_later_mark, later_mark = re.compile(f"([{LATER_MARKS}])").split, re.compile(f"[{LATER_MARKS}]").search
+later_capital = re.compile(f"[{''.join(map(chr, LATER_CAPITALS))}]").search
+
+
+def composed(text: str) -> str:
+    """``text`` in normal form C, as the library has it."""
+    if is_normalized("NFC", text) and not later_mark(text):
+        return text
+    return "".join(normalize("NFC", part) for part in by_later_mark(text))
+
 
 def vocabulary_path(folder: str | None = None) -> str:
     """The tokenizer file in ``folder``, by default the one TOKENIZER_DIR names."""
@@ -111,8 +132,8 @@ class WordCounts(dict):
         total = len(parts) - 1
         for part in parts:
             if not part.isascii():
-                part = part if is_normalized("NFC", part) else normalize("NFC", part)
-                part = part.replace("Σ", "σ")  # letters change by themselves, also at a word's end
+                part = composed(part).replace("Σ", "σ")  # letters change by themselves, also at a word's end
+                part = part.translate(LATER_CAPITALS) if later_capital(part) else part
             total += sum(map(self.__getitem__, self.words(part.lower())))
         return total
 

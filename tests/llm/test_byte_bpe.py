@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import random
 
 import pytest
 
@@ -28,6 +29,18 @@ def reference():
     return tiktoken.Encoding("own", pat_str=PUBLISHED, mergeable_ranks=ranks, special_tokens={})
 
 
+def test_any_characters_match_the_library(spark):
+    """Made-up strings of characters from all of Unicode, letters added lately among them."""
+    draw = random.Random(5)
+    late = "\uA7CB\uA7DC\u1C89\uA7CE\u0558\U00016EA0\U00010D50\U00012550\U00011DE0"
+    anything = lambda: chr(draw.choice([draw.randrange(0xD800), draw.randrange(0xE000, 0x110000), draw.randrange(0x250)]))
+    texts = ["".join(draw.choice([anything(), draw.choice(late), draw.choice("a1!' ")]) for _ in range(12)) for _ in range(20_000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    library = reference()
+    got = dict(byte_bpe.encode(docs).select("doc_id", "token_ids").collect())
+    assert [text for i, text in enumerate(texts) if got[i] != library.encode_ordinary(text)] == []
+
+
 def test_ids_match_the_library(spark):
     rows = [(i, text, "x") for i, text in enumerate(TEXTS)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, token_ids string")
