@@ -108,6 +108,10 @@ def find_copies(docs: DataFrame, digest=text_digest, folder: str | None = None)
     arrived = f"{folder}/digests/{uuid.uuid4().hex}"
     texts.select("doc_id", digest(F.col("norm")).alias("text_sha256")).write.parquet(arrived)
     groups = update_groups(spark, f"{folder}/digests/*", f"{folder}/groups", f"{folder}/state")
+    # Read from files, the groups are shuffled like the documents, so Spark can split a text with very many copies.
+    latest = f"{folder}/latest/{uuid.uuid4().hex}"
+    groups.write.parquet(latest)
+    groups = spark.read.parquet(latest)
     found = spark.read.schema(DIGEST_SCHEMA).parquet(arrived).join(groups, "text_sha256")
 
     # Two texts under one digest differ in their smallest and largest bytes.
