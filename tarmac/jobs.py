@@ -152,6 +152,10 @@ def cancelled_flight_rebooking(spark: SparkSession, folder: str) -> DataFrame:
     return ttb.cancelled_flight_rebooking(_flights(spark, folder))
 
 
+def broken_connections(spark: SparkSession, folder: str) -> DataFrame:
+    return ttb.broken_connections(_flights(spark, folder))
+
+
 def predeparture_feed_state(spark: SparkSession, folder: str) -> DataFrame:
     return ttb.predeparture_feed_state(_flights(spark, folder), sources.read_table(spark, folder, "flight_updates"))
 

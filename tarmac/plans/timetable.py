@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions import flight_date, hhmm_minutes, normalized_status
+from tarmac.schema import FLIGHT_COLUMNS
 
 
 def timetable_rebuild(flights: DataFrame, pause_days: int = 28) -> DataFrame:
@@ -87,3 +88,55 @@ def predeparture_feed_state(flights: DataFrame, updates: DataFrame, hours: int =
         F.max_by("status", F.when(F.col("update_id").isNotNull(), age)).alias("known_status"),
         F.max_by("known_delay", F.when(F.col("known_delay").isNotNull(), age)).alias("known_dep_delay"),
         F.count_distinct("update_id").alias("known_messages"))
+
+
+def broken_connections(flights: DataFrame, min_connect: int = 45, max_connect: int = 180) -> DataFrame:
+    """Planned same-carrier connections per airport and carrier, and how many a cancellation or a delay broke.
+
+    A connection pairs an arriving leg with one that the timetable lets depart
+    ``min_connect`` to ``max_connect`` minutes later, and not back to where the
+    first came from.  It is lost to a delay if less than ``min_connect`` was left.
+
+    Pairs are counted and never formed.  A range window over the scheduled minute
+    counts the arrivals that each departure could wait for.  For delays the actual
+    times must be compared too: of two numbers the smaller has a 0 and the larger
+    a 1 in the highest bit that differs.  So events are counted once for each bit,
+    among those that agree in all higher bits: departures with a 0, arrivals with a 1.
+    """
+    day = ["carrier", "date", "airport"]
+    legs = flights.select(*FLIGHT_COLUMNS).where(
+        F.col("UniqueCarrier").isNotNull() & F.col("Origin").isNotNull() & F.col("Dest").isNotNull()
+        & F.col("CRSDepTime").isNotNull() & F.col("CRSArrTime").isNotNull()
+    ).distinct().withColumn("date", flight_date()).where(F.col("date").isNotNull())
+    cancelled = F.coalesce(F.col("Cancelled") == 1, F.lit(False))
+    diverted = F.coalesce(F.col("Diverted") == 1, F.lit(False))
+    departs, arrives = hhmm_minutes("CRSDepTime").cast("bigint"), hhmm_minutes("CRSArrTime").cast("bigint")
+
+    def event(airport: str, other: str, minute: Column, lost: Column, actual: Column, arrival: int) -> Column:
+        return F.struct(F.col(airport).alias("airport"), F.col(other).alias("other"), minute.alias("minute"), lost.alias("lost"),
+                        F.when(~lost, actual).alias("actual"), F.lit(arrival).alias("arr"), F.lit(1 - arrival).alias("dep"))
+
+    events = legs.select(F.col("UniqueCarrier").alias("carrier"), "date", F.inline(F.array(
+        event("Dest", "Origin", arrives, cancelled | diverted, arrives + F.col("ArrDelay") + min_connect, 1),
+        event("Origin", "Dest", departs, cancelled, departs + F.col("DepDelay"), 0))))
+    counts = events.groupBy(*day, "other", "minute", "lost", "actual").agg(F.sum("arr").alias("arr"), F.sum("dep").alias("dep"))
+    whole_day = Window.partitionBy(day)
+    timed = counts.withColumn("actual", F.col("actual") - F.min("actual").over(whole_day)).withColumn(
+        "bits", F.length(F.bin(F.max("actual").over(whole_day))))
+    # Bit -2 stands for all planned connections, bit -1 for those with both legs flown.
+    bits = F.concat(F.array(F.lit(-2)), F.when(F.col("lost"), F.array().cast("array<int>")).otherwise(F.array(F.lit(-1))),
+                    F.when(F.col("actual").isNull(), F.array().cast("array<int>")).otherwise(F.sequence(F.lit(0), F.col("bits") - 1)))
+    is_set = F.expr("shiftright(actual, bit) & 1")
+    compared = timed.withColumn("bit", F.explode(bits)).select(
+        *day, "other", "minute", "bit", F.when(F.col("bit") >= 0, F.expr("shiftright(shiftright(actual, bit), 1)")).otherwise(0).alias("higher"),
+        F.when(F.col("bit") < 0, F.col("arr")).otherwise(F.col("arr") * is_set).alias("arr"),
+        F.when(F.col("bit") < 0, F.col("dep")).otherwise(F.col("dep") * (1 - is_set)).alias("dep"),
+    ).where("arr + dep > 0")
+    span = Window.partitionBy(*day, "bit", "higher").orderBy("minute").rangeBetween(-max_connect, -min_connect)
+    back = Window.partitionBy(*day, "bit", "higher", "other").orderBy("minute").rangeBetween(-max_connect, -min_connect)
+    pairs = compared.select(*day, "bit", (F.col("dep") * (
+        F.coalesce(F.sum("arr").over(span), F.lit(0)) - F.coalesce(F.sum("arr").over(back), F.lit(0)))).alias("pairs"))
+    total = lambda which: F.coalesce(F.sum(F.when(which, F.col("pairs"))), F.lit(0))
+    return pairs.groupBy("airport", "carrier").agg(
+        total(F.col("bit") == -2).alias("planned"), (total(F.col("bit") == -2) - total(F.col("bit") == -1)).alias("lost_to_cancellation"),
+        total(F.col("bit") >= 0).alias("lost_to_delay")).where("planned > 0")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -58,3 +59,33 @@ def test_only_messages_received_by_the_cutoff_are_known(spark, flights):
                                  "received_at timestamp_ntz, event_time timestamp_ntz, status string, dep_delay int")
     rows = timetable.predeparture_feed_state(legs, feed).select(F.col("flight_num"), "dep_delay", "known_status", "known_dep_delay", "known_messages")
     assert sorted(map(tuple, rows.collect())) == [(1, 50, "DEPARTED", 10, 3), (2, None, None, None, 0)]
+
+
+def test_broken_connections_at_a_busy_hub(spark):
+    """Made-up legs of one carrier through one hub, with delays of all sizes, equal the pairs formed one by one."""
+    draw = random.Random(11)
+    legs = []
+    for _ in range(700):
+        inbound, other = draw.random() < 0.5, draw.choice(["AAA", "BBB", "CCC", "HUB"])
+        legs.append({
+            "Year": 2019, "Month": 3, "DayofMonth": draw.choice([1, 2]), "UniqueCarrier": "XX", "FlightNum": draw.randrange(10_000),
+            "Origin": other if inbound else "HUB", "Dest": "HUB" if inbound else other,
+            "CRSDepTime": draw.randrange(24) * 100 + draw.randrange(60), "CRSArrTime": draw.randrange(24) * 100 + draw.randrange(60),
+            "Cancelled": draw.choice([0] * 9 + [1]), "Diverted": draw.choice([0] * 19 + [1]),
+            "DepDelay": draw.choice([None, -12, 0, 5, 70, 2_000_000_000]), "ArrDelay": draw.choice([None, -40, 0, 30, 100, 1500, 2_000_000_000])})
+    table = spark.createDataFrame([tuple(leg.get(name) for name in FLIGHT_SCHEMA.names) for leg in legs + legs[:50]], FLIGHT_SCHEMA)
+    minutes = lambda clock: clock // 100 * 60 + clock % 100
+    want = {}
+    for a in legs:
+        for b in legs:
+            gap = minutes(b["CRSDepTime"]) - minutes(a["CRSArrTime"])
+            if a["DayofMonth"] == b["DayofMonth"] and a["Dest"] == b["Origin"] and a["Origin"] != b["Dest"] and 45 <= gap <= 180:
+                counts = want.setdefault(a["Dest"], [0, 0, 0])
+                counts[0] += 1
+                if a["Cancelled"] or b["Cancelled"] or a["Diverted"]:
+                    counts[1] += 1
+                elif None not in (a["ArrDelay"], b["DepDelay"]) and gap + b["DepDelay"] - a["ArrDelay"] < 45:
+                    counts[2] += 1
+    rows = timetable.broken_connections(table).collect()
+    assert {r.airport: [r.planned, r.lost_to_cancellation, r.lost_to_delay] for r in rows} == want
+    assert all(want["HUB"])
