@@ -152,6 +152,10 @@ def cancelled_flight_rebooking(spark: SparkSession, folder: str) -> DataFrame:
     return ttb.cancelled_flight_rebooking(_flights(spark, folder))
 
 
+def aircraft_double_bookings(spark: SparkSession, folder: str) -> DataFrame:
+    return ttb.aircraft_double_bookings(_flights(spark, folder))
+
+
 def broken_connections(spark: SparkSession, folder: str) -> DataFrame:
     return ttb.broken_connections(_flights(spark, folder))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.functions import flight_date, hhmm_minutes, normalized_status
+from tarmac.functions import flight_date, hhmm_minutes, nonblank, normalized_status
 from tarmac.schema import FLIGHT_COLUMNS
 
 
@@ -140,3 +140,42 @@ def broken_connections(flights: DataFrame, min_connect: int = 45, max_connect: i
     return pairs.groupBy("airport", "carrier").agg(
         total(F.col("bit") == -2).alias("planned"), (total(F.col("bit") == -2) - total(F.col("bit") == -1)).alias("lost_to_cancellation"),
         total(F.col("bit") >= 0).alias("lost_to_delay")).where("planned > 0")
+
+
+def scheduled_minutes() -> tuple[Column, Column]:
+    """When a leg is to leave and to arrive, in minutes since 1970 by the clocks of its airports.
+
+    It arrives when the clock shows ``CRSArrTime`` nearest to ``CRSElapsedTime``
+    minutes after it leaves, of two such moments at the earlier.
+    """
+    leaves = F.unix_date(flight_date()).cast("bigint") * 1440 + hhmm_minutes("CRSDepTime")
+    expected = leaves + F.col("CRSElapsedTime")
+    later = F.pmod(hhmm_minutes("CRSArrTime") - expected, F.lit(1440))
+    return leaves, expected + F.when(later < 720, later).otherwise(later - 1440)
+
+
+def aircraft_double_bookings(flights: DataFrame, slot_minutes: int = 180) -> DataFrame:
+    """Pairs of legs that the timetable gives to one aircraft at the same time.
+
+    The earlier leg is entered for every slot of the clock that it touches, the
+    later one only for the slot that it starts in, so each pair meets once and a
+    tail number with very many legs is split by time.
+    """
+    leg = ["TailNum", "UniqueCarrier", "FlightNum", "Origin", "Dest"]
+    leaves, arrives = scheduled_minutes()
+    legs = (
+        flights.where((F.col("Cancelled") == 0) & nonblank("TailNum"))
+        .select(*leg, flight_date().alias("date"), leaves.alias("start"), arrives.alias("end"))
+        .where("end > start").groupBy(*leg, "start", "end").agg(F.min("date").alias("date"))
+        .select(F.col("TailNum").alias("tail_num"), F.struct(  # in the order that tells the first leg of a pair from the second
+            "start", F.col("FlightNum").alias("flight_num"), F.col("Origin").alias("origin"), F.col("Dest").alias("dest"),
+            F.col("UniqueCarrier").alias("carrier"), "end", "date").alias("leg"))
+    )
+    slot = lambda minute: F.floor(minute / slot_minutes)
+    first = legs.select("tail_num", F.col("leg").alias("a"), F.explode(
+        F.sequence(slot(F.col("leg.start")), slot(F.col("leg.end") - 1))).alias("slot"))
+    second = legs.select("tail_num", F.col("leg").alias("b"), slot(F.col("leg.start")).alias("slot"))
+    return first.join(second, ["tail_num", "slot"]).where("a < b and b.start < a.end").select(
+        "tail_num", *(F.col(f"{side}.{name}").alias(f"{nth}_{name}") for side, nth in (("a", "first"), ("b", "second"))
+                      for name in ("date", "carrier", "flight_num", "origin")),
+        (F.least("a.end", "b.end") - F.col("b.start")).alias("overlap_minutes"))

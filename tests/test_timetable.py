@@ -89,3 +89,21 @@ def test_broken_connections_at_a_busy_hub(spark):
     rows = timetable.broken_connections(table).collect()
     assert {r.airport: [r.planned, r.lost_to_cancellation, r.lost_to_delay] for r in rows} == want
     assert all(want["HUB"])
+
+
+def test_aircraft_booked_twice(spark):
+    """Made-up legs: one over midnight, one that starts as another ends, equal copies and a cancelled one."""
+    def leg(day, number, departs, arrives, elapsed, tail="N1", cancelled=0):
+        known = {"Year": 2019, "Month": 1, "DayofMonth": day, "UniqueCarrier": "AA", "FlightNum": number, "Origin": "LAS", "Dest": "JFK",
+                 "CRSDepTime": departs, "CRSArrTime": arrives, "CRSElapsedTime": elapsed, "TailNum": tail, "Cancelled": cancelled}
+        return tuple(known.get(name) for name in FLIGHT_SCHEMA.names)
+
+    table = spark.createDataFrame([
+        leg(1, 1, 2200, 130, 200), leg(1, 1, 2200, 130, 200), leg(2, 2, 100, 500, 240), leg(2, 3, 500, 600, 60), leg(2, 4, 100, 500, 240, "n1"),
+        leg(2, 5, 110, 500, 240, cancelled=1), leg(2, 6, 500, 530, 30), leg(30, 7, 2200, 1000, 1440), leg(30, 8, 900, 1000, None)], FLIGHT_SCHEMA)
+    rows = timetable.aircraft_double_bookings(table).collect()
+    assert sorted((r.tail_num, r.first_date, r.first_flight_num, r.second_date, r.second_flight_num, r.overlap_minutes) for r in rows) == [
+        ("N1", DAY(2019, 1, 1), 1, DAY(2019, 1, 2), 2, 30), ("N1", DAY(2019, 1, 2), 3, DAY(2019, 1, 2), 6, 30)]
+    # From 22:00 on, 10:00 is equally near on both sides of the next 22:00: the earlier one counts.
+    leaves, arrives = timetable.scheduled_minutes()
+    assert table.where("FlightNum = 7").select(arrives - leaves).first()[0] == 720
