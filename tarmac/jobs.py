@@ -29,6 +29,7 @@ from tarmac.session import source_token, work_path
 from tarmac.sources.flight_tables import load_flights_from_lines, write_partitioned_flights
 from tarmac.sources.incremental import load_new_files
 from tarmac.sources.tables import table_path, write_table
+from tarmac.streaming import history as hst
 from tarmac.streaming import merge as mrg
 from tarmac.streaming import reconcile as rec
 from tarmac.streaming import runs
@@ -395,6 +396,16 @@ def flight_status_latest(spark: SparkSession, folder: str) -> DataFrame:
     return runs.flight_status(spark, folder, _stream_state(spark, "flight_status_latest", folder))
 
 
+def flight_status_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the feed into the history of every flight's status, with the period each status was valid."""
+    return hst.flight_status_history(spark, folder, _stream_state(spark, "flight_status_history", folder))
+
+
+def silent_flight_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream alerts for flights that departed and reported nothing final within six hours."""
+    return hst.silent_flight_alerts(spark, folder, _stream_state(spark, "silent_flight_alerts", folder))
+
+
 def late_update_report(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the feed into per-origin, per-date lateness counts."""
     return runs.late_updates(spark, folder, _stream_state(spark, "late_update_report", folder))

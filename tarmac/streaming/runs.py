@@ -40,7 +40,9 @@ def _finish(query: StreamingQuery) -> StreamingQuery:
 
 
 def upsert_by_batch(spark: SparkSession, stream: DataFrame, state_dir: str, name: str,
-                    keys: Sequence[str], snapshot_every: int = 50) -> DataFrame:
+                    keys: Sequence[str], snapshot_every: int = 50,
+                    changed_rows: Callable[[DataFrame, int], DataFrame] | None = None,
+                    schema: StructType | None = None) -> DataFrame:
     """Run an update-mode stream into a keyed table versioned by micro-batch id.
 
     Each micro-batch's changed rows are written to ``table/batch_id=<id>``,
@@ -51,11 +53,16 @@ def upsert_by_batch(spark: SparkSession, stream: DataFrame, state_dir: str, name
     snapshot and recorded in a snapshot log (the record is the commit), so
     reads cost one snapshot plus the batches after it.  Returns the current
     table.
+
+    By default the stream's rows are the table's rows.  Otherwise
+    ``changed_rows`` works them out, in ``schema``, from a micro-batch and its id.
     """
     table = f"{state_dir}/table"
+    schema = schema or stream.schema
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+        rows = changed_rows(batch, batch_id) if changed_rows else batch
+        rows.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
 
     query = (
         stream.writeStream.queryName(name).outputMode("update")
@@ -65,11 +72,11 @@ def upsert_by_batch(spark: SparkSession, stream: DataFrame, state_dir: str, name
         .start()
     )
     _finish(query)
-    current, snapshot_upto, newest = current_versions(spark, state_dir, keys, stream.schema)
+    current, snapshot_upto, newest = current_versions(spark, state_dir, keys, schema)
     if newest is not None and newest - snapshot_upto >= snapshot_every:
         current.write.mode("overwrite").parquet(f"{state_dir}/snapshots/upto={newest}")
         spark.createDataFrame([(newest,)], "upto long").write.mode("append").parquet(f"{state_dir}/snapshot_log")
-        current, _, _ = current_versions(spark, state_dir, keys, stream.schema)
+        current, _, _ = current_versions(spark, state_dir, keys, schema)
     return current
 
 

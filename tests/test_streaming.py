@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tarmac.plans import result_sql
-from tarmac.streaming import runs
+from tarmac.streaming import history, runs
 
 from compare import rows_of, same_rows
 
@@ -38,6 +38,8 @@ def _oracle(table, name):
 JOBS = {
     "updates_dedup": runs.clean_feed,
     "flight_status_latest": runs.flight_status,
+    "flight_status_history": history.flight_status_history,
+    "silent_flight_alerts": history.silent_flight_alerts,
     "late_update_report": runs.late_updates,
     "live_departure_delay_windows": runs.live_departure_windows,
     "cancellation_alerts": runs.cancellation_alerts,
