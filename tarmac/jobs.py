@@ -301,6 +301,11 @@ def late_aircraft_chains(spark: SparkSession, folder: str) -> DataFrame:
     return acf.late_aircraft_chains(_flights(spark, folder))
 
 
+def rotation_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    """Airport sequences that aircraft often fly within one day."""
+    return acf.rotation_patterns(_flights(spark, folder))
+
+
 def delay_sources(spark: SparkSession, folder: str) -> DataFrame:
     return acf.delay_sources(_flights(spark, folder))
 
