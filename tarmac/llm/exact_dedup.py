@@ -115,7 +115,8 @@ def find_copies(docs: DataFrame, digest=text_digest, folder: str | None = None)
     found = spark.read.schema(DIGEST_SCHEMA).parquet(arrived).join(groups, "text_sha256")
 
     # Two texts under one digest differ in their smallest and largest bytes.
-    hits = found.where("group_size > 1").select("doc_id", "text_sha256").distinct()
+    # Repeated rows in ``hits`` do no harm; removing them would hold all copies of a text in one task.
+    hits = found.where("group_size > 1").select("doc_id")
     texts_of_hits = texts.join(hits, texts["doc_id"].eqNullSafe(hits["doc_id"]), "left_semi").select(
         "doc_id", "norm", digest(F.col("norm")).alias("text_sha256"))
     collided = (
