@@ -7,6 +7,7 @@ import re
 import pytest
 
 from tarmac import jobs
+from tarmac.plans import quality
 
 
 def plan_text(df) -> str:
@@ -51,3 +52,13 @@ def test_no_python_evaluation(spark, sample_dir, name):
     df = getattr(jobs, name)(spark, sample_dir)
     text = plan_text(df)
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text and "PythonUDF" not in text
+
+
+@pytest.mark.parametrize("name", ["flights_dedup", "flights_quality_report"])
+def test_whole_rows_are_dealt_out_before_they_are_grouped(spark, sample_dir, name):
+    """Reading tasks that group whole rows hold nearly all rows of their files in memory."""
+    flights = spark.read.parquet(f"{sample_dir}/flights.parquet")
+    others = [] if name == "flights_dedup" else [spark.read.parquet(f"{sample_dir}/{t}.parquet") for t in ("carriers", "airports")]
+    plan = getattr(quality, name)(flights, *others)._jdf.queryExecution().executedPlan().toString()
+    below = plan[plan.index("REPARTITION_BY_COL"):].split("FileScan")[0]
+    assert "Aggregate" not in below
