@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions import flight_date, hhmm_minutes, nonblank, normalized_status
-from tarmac.schema import FLIGHT_COLUMNS
+from tarmac.plans.quality import whole_rows_together
 
 
 def timetable_rebuild(flights: DataFrame, pause_days: int = 28) -> DataFrame:
@@ -97,49 +99,81 @@ def broken_connections(flights: DataFrame, min_connect: int = 45, max_connect: i
     ``min_connect`` to ``max_connect`` minutes later, and not back to where the
     first came from.  It is lost to a delay if less than ``min_connect`` was left.
 
-    Pairs are counted and never formed.  A range window over the scheduled minute
-    counts the arrivals that each departure could wait for.  For delays the actual
-    times must be compared too: of two numbers the smaller has a 0 and the larger
-    a 1 in the highest bit that differs.  So events are counted once for each bit,
-    among those that agree in all higher bits: departures with a 0, arrivals with a 1.
+    Pairs are counted and never formed: a carrier's legs of one month meet in one group,
+    and for each departure the arrivals in its span of the timetable are counted.
     """
-    day = ["carrier", "date", "airport"]
-    legs = flights.select(*FLIGHT_COLUMNS).where(
+    legs = whole_rows_together(flights.where(
         F.col("UniqueCarrier").isNotNull() & F.col("Origin").isNotNull() & F.col("Dest").isNotNull()
         & F.col("CRSDepTime").isNotNull() & F.col("CRSArrTime").isNotNull()
-    ).distinct().withColumn("date", flight_date()).where(F.col("date").isNotNull())
+    )).distinct().withColumn("date", flight_date()).where(F.col("date").isNotNull())
     cancelled = F.coalesce(F.col("Cancelled") == 1, F.lit(False))
     diverted = F.coalesce(F.col("Diverted") == 1, F.lit(False))
     departs, arrives = hhmm_minutes("CRSDepTime").cast("bigint"), hhmm_minutes("CRSArrTime").cast("bigint")
+    planned = legs.select(
+        F.col("UniqueCarrier").alias("carrier"), F.trunc("date", "month").alias("month"), F.dayofmonth("date").cast("bigint").alias("day"), F.col("Origin").alias("origin"), F.col("Dest").alias("dest"),
+        departs.alias("departs"), arrives.alias("arrives"), (~cancelled).alias("left"), (~(cancelled | diverted)).alias("came"),
+        (departs + F.col("DepDelay")).alias("left_at"), (arrives + F.col("ArrDelay") + min_connect).alias("ready_at"))
 
-    def event(airport: str, other: str, minute: Column, lost: Column, actual: Column, arrival: int) -> Column:
-        return F.struct(F.col(airport).alias("airport"), F.col(other).alias("other"), minute.alias("minute"), lost.alias("lost"),
-                        F.when(~lost, actual).alias("actual"), F.lit(arrival).alias("arr"), F.lit(1 - arrival).alias("dep"))
-
-    events = legs.select(F.col("UniqueCarrier").alias("carrier"), "date", F.inline(F.array(
-        event("Dest", "Origin", arrives, cancelled | diverted, arrives + F.col("ArrDelay") + min_connect, 1),
-        event("Origin", "Dest", departs, cancelled, departs + F.col("DepDelay"), 0))))
-    counts = events.groupBy(*day, "other", "minute", "lost", "actual").agg(F.sum("arr").alias("arr"), F.sum("dep").alias("dep"))
-    whole_day = Window.partitionBy(day)
-    timed = counts.withColumn("actual", F.col("actual") - F.min("actual").over(whole_day)).withColumn(
-        "bits", F.length(F.bin(F.max("actual").over(whole_day))))
-    # Bit -2 stands for all planned connections, bit -1 for those with both legs flown.
-    bits = F.concat(F.array(F.lit(-2)), F.when(F.col("lost"), F.array().cast("array<int>")).otherwise(F.array(F.lit(-1))),
-                    F.when(F.col("actual").isNull(), F.array().cast("array<int>")).otherwise(F.sequence(F.lit(0), F.col("bits") - 1)))
-    is_set = F.expr("shiftright(actual, bit) & 1")
-    compared = timed.withColumn("bit", F.explode(bits)).select(
-        *day, "other", "minute", "bit", F.when(F.col("bit") >= 0, F.expr("shiftright(shiftright(actual, bit), 1)")).otherwise(0).alias("higher"),
-        F.when(F.col("bit") < 0, F.col("arr")).otherwise(F.col("arr") * is_set).alias("arr"),
-        F.when(F.col("bit") < 0, F.col("dep")).otherwise(F.col("dep") * (1 - is_set)).alias("dep"),
-    ).where("arr + dep > 0")
-    span = Window.partitionBy(*day, "bit", "higher").orderBy("minute").rangeBetween(-max_connect, -min_connect)
-    back = Window.partitionBy(*day, "bit", "higher", "other").orderBy("minute").rangeBetween(-max_connect, -min_connect)
-    pairs = compared.select(*day, "bit", (F.col("dep") * (
-        F.coalesce(F.sum("arr").over(span), F.lit(0)) - F.coalesce(F.sum("arr").over(back), F.lit(0)))).alias("pairs"))
-    total = lambda which: F.coalesce(F.sum(F.when(which, F.col("pairs"))), F.lit(0))
-    return pairs.groupBy("airport", "carrier").agg(
-        total(F.col("bit") == -2).alias("planned"), (total(F.col("bit") == -2) - total(F.col("bit") == -1)).alias("lost_to_cancellation"),
-        total(F.col("bit") >= 0).alias("lost_to_delay")).where("planned > 0")
+    def of_one_month(legs: pd.DataFrame) -> pd.DataFrame:
+        return connections_of_month(legs, min_connect, max_connect)
+
+    months = planned.groupBy("carrier", "month").applyInPandas(
+        of_one_month, "airport string, carrier string, planned bigint, flown bigint, lost_to_delay bigint")
+    return months.groupBy("airport", "carrier").agg(
+        F.sum("planned").alias("planned"), F.sum(F.col("planned") - F.col("flown")).alias("lost_to_cancellation"),
+        F.sum("lost_to_delay").alias("lost_to_delay")).where("planned > 0")
+
+
+def count_larger(values: np.ndarray, start: np.ndarray, end: np.ndarray, than: np.ndarray) -> np.ndarray:
+    """For each i, how many of ``values[start[i]:end[i]]`` are larger than ``than[i]``.
+
+    Of two numbers the larger has a 1 in the highest bit that differs.  Bit by bit
+    the values are sorted into those with a 0 and those with a 1, and each range
+    follows the values that still agree with its number.
+    """
+    if not len(values) or not len(than):
+        return np.zeros(len(than), np.int64)
+    least = min(values.min(), than.min())
+    values, than, larger = values - least, than - least, np.zeros(len(than), np.int64)
+    for bit in reversed(range(int(max(values.max(), than.max())).bit_length())):
+        ones = (values >> bit & 1).astype(bool)
+        zeros = np.concatenate([[0], np.cumsum(~ones)])
+        start0, end0, one = zeros[start], zeros[end], (than >> bit & 1).astype(bool)
+        larger += np.where(one, 0, (end - start) - (end0 - start0))
+        start, end = np.where(one, zeros[-1] + start - start0, start0), np.where(one, zeros[-1] + end - end0, end0)
+        values = np.concatenate([values[~ones], values[ones]])
+    return larger
+
+
+def connections_of_month(legs: pd.DataFrame, min_connect: int, max_connect: int) -> pd.DataFrame:
+    """Connections of one carrier in one month by airport: planned, with both legs flown, and lost to a delay."""
+    codes, names = pd.factorize(pd.concat([legs["origin"], legs["dest"]]))
+    origin, dest = codes[:len(legs)].astype(np.int64), codes[len(legs):].astype(np.int64)
+    date, departs, arrives = (legs[c].to_numpy() for c in ("day", "departs", "arrives"))
+    first = min(departs.min(), arrives.min()) - max_connect
+    width = max(departs.max(), arrives.max()) - first + 1  # minutes of one place never reach into the next
+
+    def count(arrivals: np.ndarray, departures: np.ndarray, delays: bool = False) -> np.ndarray:
+        """Pairs by airport: all that meet there, less those that return to where they came from."""
+        total = np.zeros(len(names), np.int64)
+        for sign, came_to, leaves_from in ((1, dest, origin), (-1, dest * len(names) + origin, origin * len(names) + dest)):
+            came_to, leaves_from = came_to * 32 + date, leaves_from * 32 + date
+            place = came_to[arrivals] * width + arrives[arrivals] - first
+            order = np.argsort(place, kind="stable")
+            wanted = leaves_from[departures] * width + departs[departures] - first
+            start = np.searchsorted(place[order], wanted - max_connect, "left")
+            end = np.maximum(start, np.searchsorted(place[order], wanted - min_connect, "right"))
+            pairs = end - start if not delays else count_larger(
+                legs["ready_at"].to_numpy()[arrivals][order].astype(np.int64), start, end, legs["left_at"].to_numpy()[departures].astype(np.int64))
+            np.add.at(total, origin[departures], sign * pairs)
+        return total
+
+    came, left = legs["came"].to_numpy(bool), legs["left"].to_numpy(bool)
+    every = np.ones(len(legs), bool)
+    found = pd.DataFrame({
+        "airport": names, "carrier": legs["carrier"].iloc[0], "planned": count(every, every), "flown": count(came, left),
+        "lost_to_delay": count(came & legs["ready_at"].notna().to_numpy(), left & legs["left_at"].notna().to_numpy(), delays=True)})
+    return found[found["planned"] > 0]
 
 
 def scheduled_minutes() -> tuple[Column, Column]:

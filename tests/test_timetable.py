@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -107,3 +108,18 @@ def test_aircraft_booked_twice(spark):
     # From 22:00 on, 10:00 is equally near on both sides of the next 22:00: the earlier one counts.
     leaves, arrives = timetable.scheduled_minutes()
     assert table.where("FlightNum = 7").select(arrives - leaves).first()[0] == 720
+
+
+def test_broken_connections_sort_no_events_for_windows(spark, sample_dir):
+    """Windows over every bit of the actual times took memory for many copies of each leg."""
+    plan = timetable.broken_connections(spark.read.parquet(f"{sample_dir}/flights.parquet"))._jdf.queryExecution().toString()
+    assert "Window" not in plan and "Generate" not in plan
+
+
+def test_count_larger_equals_counting_one_by_one():
+    draw = np.random.default_rng(3)
+    values, than = draw.integers(-50, 50, 200), draw.integers(-60, 60, 90)
+    start = draw.integers(0, 200, 90)
+    end = np.minimum(200, start + draw.integers(0, 80, 90))
+    want = [int((values[a:b] > t).sum()) for a, b, t in zip(start, end, than)]
+    assert timetable.count_larger(values, start, end, than).tolist() == want
